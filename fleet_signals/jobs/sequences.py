@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_signals.jobs._sql import CLEAN_READINGS_SQL
 from fleet_signals.jobs.cleaning import write_table
+from fleet_signals.operators import cleaning
 from fleet_signals.operators import sequences as sq
+from fleet_signals.operators.ordering import with_positions
 from fleet_signals.params import Params
 from fleet_signals.sources.tables import Tables
 
@@ -93,6 +96,15 @@ def window_counts_by_split(spark: SparkSession, folder: str, l: int = P.input_le
     return sq.window_counts(_split_rows(spark, folder), l, h)
 
 
+def trim_edges(spark: SparkSession, folder: str, l: int = P.input_len, h: int = P.horizon
+               ) -> DataFrame:
+    """Clean readings without each machine's first l and last h, which no forecast covers."""
+    readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry).drop("ingest_seq")
+    pos = with_positions(readings)
+    return pos.where((F.col("pos") > l) & (F.col("pos") <= F.col("n") - h)).select(
+        "datetime", "machineID", "volt", "rotate", "pressure", "vibration")
+
+
 # --- the same results in SQL --------------------------------------------------------------
 
 HOURLY_SQL = """
@@ -161,3 +173,11 @@ FROM (SELECT ingest_seq, machineID, datetime,
       FROM telemetry) t
 WHERE rn = 1
 """
+
+TRIM_EDGES_SQL = f"""
+SELECT datetime, machineID, volt, rotate, pressure, vibration
+FROM (SELECT *, row_number() OVER (PARTITION BY machineID ORDER BY datetime) AS pos,
+             count(*) OVER (PARTITION BY machineID) AS n
+      FROM ({CLEAN_READINGS_SQL}) c) p
+WHERE pos > 24 AND pos <= n - 8
+"""
