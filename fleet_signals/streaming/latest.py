@@ -46,7 +46,9 @@ def _write_changes(batch: DataFrame, batch_id: int, store: str, by_day: str | No
     out = batch.withColumn("batch_id", F.lit(batch_id))
     parts = ["batch_id"]
     if by_day:
-        out = out.withColumn("day", F.to_date(by_day))
+        # range-partitioned by (day, machine): a task writes a few days, a busy day may span
+        # tasks, and the file count stays near days + tasks instead of days x tasks
+        out = out.withColumn("day", F.to_date(by_day)).repartitionByRange("day", "machineID")
         parts = ["day", "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(store))
