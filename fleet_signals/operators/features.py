@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import micros_between, nan_to_null
 from fleet_signals.operators.ordering import (
-    BUCKET, CHUNK, HALO, chunk_window, chunked, day_bucket, forward_fill, with_positions)
+    BUCKET, CHUNK, HALO, MULTI, chunk_window, chunked, day_bucket, forward_fill, with_positions)
+from fleet_signals.session import checkpoint_dir
 from fleet_signals.params import ERROR_WINDOWS, SENSOR_WINDOWS, SENSORS
 
 # Event flags a reading can carry, with the event table they come from.
@@ -54,9 +55,20 @@ def flagged_readings(tel: DataFrame, maint: DataFrame | None = None,
                     F.col("_r.ingest_seq").alias("ingest_seq"), *FLAGS, BUCKET)
 
 
-def ordered_readings(flagged: DataFrame, before: int, after: int, chunk_rows: int) -> DataFrame:
-    """Add positions and chunks with halo rows for frames of ``before``/``after`` rows."""
-    return chunked(with_positions(flagged), before, after, chunk_rows)
+def ordered_readings(flagged: DataFrame, before: int, after: int, chunk_rows: int,
+                     materialize: bool = False) -> DataFrame:
+    """Add positions and chunks with halo rows for frames of ``before``/``after`` rows.
+
+    With ``materialize`` the result is shuffled by (machine, chunk) and checkpointed to the
+    session's checkpoint folder. Pipelines that read it more than once (a forward fill reads
+    it for its cross-chunk carry) then start from stored rows that keep their partitioning,
+    so no branch repeats the two shuffles, and a lost executor recomputes from the checkpoint.
+    """
+    df = chunked(with_positions(flagged), before, after, chunk_rows)
+    if not materialize:
+        return df
+    checkpoint_dir(df.sparkSession)
+    return df.repartition("machineID", CHUNK, MULTI).checkpoint(eager=True)
 
 
 def stat_name(sensor: str, stat: str, k: int) -> str:

@@ -24,20 +24,22 @@ def rolling_sensor_stats(tel: DataFrame, params: Params = Params()) -> DataFrame
     """Trailing mean and sample deviation of each sensor over 8, 32 and 128 rows; a missing
     statistic takes the machine's latest earlier value, else 0."""
     df = ft.ordered_readings(ft.flagged_readings(tel), max(SENSOR_WINDOWS) - 1, 0,
-                             params.chunk_rows)
+                             params.chunk_rows, materialize=True)
     stats = ft.stat_columns()
     df = ft.fill_stats(ft.add_rolling_stats(df), stats)
     return df.select(*KEY_COLS, *stats)
 
 
 def time_since_service(tel: DataFrame, maint: DataFrame, params: Params = Params()) -> DataFrame:
-    df = ft.ordered_readings(ft.flagged_readings(tel, maint=maint), 0, 0, params.chunk_rows)
+    df = ft.ordered_readings(ft.flagged_readings(tel, maint=maint), 0, 0, params.chunk_rows,
+                             materialize=True)
     df = ft.add_last_service(df).where(~F.col(HALO))
     return df.select(*KEY_COLS, "last_service", "maint_delta")
 
 
 def forward_fill_readings(tel: DataFrame, params: Params = Params()) -> DataFrame:
-    df = ft.ordered_readings(ft.flagged_readings(tel), 0, 0, params.chunk_rows)
+    df = ft.ordered_readings(ft.flagged_readings(tel), 0, 0, params.chunk_rows,
+                             materialize=True)
     df = ft.add_filled_sensors(df).where(~F.col(HALO))
     return df.select(*KEY_COLS, *SENSORS)
 
@@ -52,7 +54,8 @@ def rolling_error_counts(tel: DataFrame, errors: DataFrame, params: Params = Par
 def lookahead_vibration(tel: DataFrame, h: int | None = None,
                         params: Params = Params()) -> DataFrame:
     h = params.horizon if h is None else h
-    df = ft.ordered_readings(ft.flagged_readings(tel), 0, h, params.chunk_rows)
+    df = ft.ordered_readings(ft.flagged_readings(tel), 0, h, params.chunk_rows,
+                             materialize=True)
     df = ft.add_filled_sensors(df, ["vibration"], suffix="_filled")
     df = ft.add_lookahead(df, "vibration_filled", h).where(~F.col(HALO))
     return df.select(*KEY_COLS, "lstm_mean", "lstm_std")
@@ -86,7 +89,7 @@ def build_features(tel: DataFrame, maint: DataFrame, errors: DataFrame, failures
     before = max(max(SENSOR_WINDOWS), max(ERROR_WINDOWS)) - 1
     after = max(params.horizon, params.label_horizon)
     df = ft.ordered_readings(ft.flagged_readings(tel, maint, errors, failures), before, after,
-                             params.chunk_rows)
+                             params.chunk_rows, materialize=True)
     df = ft.add_filled_sensors(df, ["vibration"], suffix="_filled")
     df = ft.add_rolling_stats(df)
     df = ft.add_error_counts(df)
