@@ -9,10 +9,11 @@ spread over many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import micros_between, nan_to_null
@@ -83,16 +84,55 @@ def stat_columns(sensors: Sequence[str] = SENSORS,
 def add_rolling_stats(df: DataFrame, sensors: Sequence[str] = SENSORS,
                       sizes: Sequence[int] = SENSOR_WINDOWS) -> DataFrame:
     """Trailing mean and sample deviation over the current and up to k-1 earlier rows; NULL
-    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows."""
+    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows.
+
+    Each frame of k rows is split into blocks of b rows (b the greatest common divisor of the
+    sizes). Count, mean and sum of squared deviations are computed once per b-row frame and
+    read back for the other blocks with ``lag``; the frame's statistics follow from the
+    decomposition of the sum of squares into within-block and between-block parts, which
+    stays exact for constant frames. The cost per row is b + k/b instead of k.
+    """
     w = chunk_window()
-    cols = []
+    b = math.gcd(*sizes)
+    block = w.rowsBetween(1 - b, 0)
+    base = []
+    for s in sensors:
+        base += [F.count(s).over(block).alias(f"_n_{s}"), F.avg(s).over(block).alias(f"_m_{s}"),
+                 (F.var_pop(s).over(block) * F.count(s).over(block)).alias(f"_q_{s}")]
+    df = df.select("*", *base)
+    lags = []
+    for s in sensors:
+        for j in range(1, max(sizes) // b):
+            for part in ("n", "m", "q"):
+                lags.append(F.lag(f"_{part}_{s}", b * j).over(w).alias(f"_{part}{j}_{s}"))
+    df = df.select("*", *lags)
+
+    def block_col(part: str, s: str, j: int) -> Column:
+        return F.col(f"_{part}_{s}") if j == 0 else F.col(f"_{part}{j}_{s}")
+
+    sums = []
     for s in sensors:
         for k in sizes:
-            cols.append(F.avg(s).over(w.rowsBetween(1 - k, 0)).alias(stat_name(s, "mean", k)))
+            blocks = range(k // b)
+            n = sum(F.coalesce(block_col("n", s, j), F.lit(0)) for j in blocks)
+            total = sum(F.coalesce(block_col("n", s, j) * block_col("m", s, j), F.lit(0.0))
+                        for j in blocks)
+            sums += [n.alias(f"_count{k}_{s}"),
+                     F.when(n > 0, total / n).alias(stat_name(s, "mean", k))]
+    df = df.select("*", *sums)
+    stds = []
+    for s in sensors:
         for k in sizes:
-            cols.append(F.stddev_samp(s).over(w.rowsBetween(1 - k, 0))
-                        .alias(stat_name(s, "std", k)))
-    return df.select("*", *cols)
+            mean = F.col(stat_name(s, "mean", k))
+            m2 = sum(F.coalesce(block_col("q", s, j) + block_col("n", s, j)
+                                * (block_col("m", s, j) - mean) * (block_col("m", s, j) - mean),
+                                F.lit(0.0)) for j in range(k // b))
+            n = F.col(f"_count{k}_{s}")
+            stds.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(stat_name(s, "std", k)))
+    df = df.select("*", *stds)
+    helpers = [c for c in df.columns if c.startswith("_") and c.endswith(tuple(
+        "_" + s for s in sensors)) and c not in (HALO, CHUNK, MULTI)]
+    return df.drop(*helpers)
 
 
 def fill_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
