@@ -32,14 +32,18 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
 
 
 def truncate_hour(c: Column | str) -> Column:
-    """Timestamp truncated to its hour, kept zone-less."""
+    """Zone-less timestamp truncated to its hour. Built from the wall-clock fields, so the
+    session time zone (and its daylight-saving gaps) never shifts a reading."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0),
+                                F.lit(0))
 
 
 def truncate_day(c: Column | str) -> Column:
+    """Zone-less timestamp truncated to midnight."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.date_trunc("day", c).cast("timestamp_ntz")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.lit(0), F.lit(0),
+                                F.lit(0))
 
 
 def sample_std(n: Column, s: Column, ss: Column) -> Column:

@@ -225,3 +225,19 @@ def test_halo_rows_never_leak(spark):
     df = ft.ordered_readings(ft.flagged_readings(tel), 3, 2, 4)
     assert df.where(~F.col(HALO)).count() == 20
     assert df.where(F.col(HALO)).count() > 0
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    """2023-03-12 02:30 does not exist in Los Angeles; zone-less readings keep their hour."""
+    tel = spark.createDataFrame(
+        [(dt.datetime(2023, 3, 12, 2, 30), 1, 0.0, 0.0, 0.0, 4.0, 1)], TELEMETRY_SCHEMA)
+    lines = spark.createDataFrame([("export/m1/errors.csv", 2, "3/12/2023 2:30:00 AM,1,e")],
+                                  CSV_LINES_SCHEMA)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert sq.hourly_series(tel).first()["hour"] == dt.datetime(2023, 3, 12, 2)
+        row = lc.event_rows(lc.classify_lines(lines)).first()
+        assert row["datetime"] == dt.datetime(2023, 3, 12, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
