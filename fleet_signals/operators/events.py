@@ -9,10 +9,11 @@ no machine-wide cross product is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import hours_between, normalize_code, truncate_hour
+from fleet_signals.operators.ordering import running_max_before
 
 
 def normalized_events(log: DataFrame, code: str, keep_null: bool = False) -> DataFrame:
@@ -89,16 +90,16 @@ def errors_before_failures(failures: DataFrame, errors: DataFrame, window_hours:
 def service_age_at_failure(failures: DataFrame, maint: DataFrame) -> DataFrame:
     """Per failure event: the latest service of the same machine and component strictly before
     it, as a backward as-of join. Failures sort before services at the same instant, so a
-    replacement logged at the failure does not count."""
+    replacement logged at the failure does not count. The latest earlier service is a running
+    maximum of service times, taken per month with a small carry table across months."""
     fe = normalized_events(failures, "failure").select(
         "machineID", "datetime", "component", F.lit(0).alias("_kind"))
     se = normalized_events(maint, "comp").select(
         "machineID", "datetime", "component", F.lit(1).alias("_kind"))
-    u = fe.unionByName(se)
-    w = (Window.partitionBy("machineID", "component").orderBy("datetime", "_kind")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    out = u.withColumn("last_service",
-                       F.last(F.when(F.col("_kind") == 1, F.col("datetime")), True).over(w))
+    u = fe.unionByName(se).withColumn(
+        "_svc", F.when(F.col("_kind") == 1, F.col("datetime")))
+    out = running_max_before(u, "_svc", ["machineID", "component"], ["datetime", "_kind"],
+                             F.trunc(F.to_date("datetime"), "month"), "last_service")
     return (out.where(F.col("_kind") == 0)
             .select("machineID", "datetime", "component", "last_service",
                     hours_between("last_service", "datetime").alias("hours_since_service")))

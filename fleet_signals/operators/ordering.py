@@ -117,19 +117,23 @@ def forward_fill(df: DataFrame, cols: Sequence[str], key: str = "machineID",
     ).select(*df.columns)
 
 
-def running_max_before(df: DataFrame, value: str, key: str, order: str, chunk: Column,
-                       out: str) -> DataFrame:
+def running_max_before(df: DataFrame, value: str, key: str | list[str],
+                       order: str | list[str], chunk: Column, out: str) -> DataFrame:
     """``out`` = greatest ``value`` among the key's rows strictly earlier in ``order``.
 
-    ``chunk`` is any expression that grows with ``order`` (for example a sequence range); the
-    maximum inside a chunk comes from a window, across chunks from a small table of chunk maxima.
+    ``chunk`` is any expression that grows with ``order`` (for example a sequence range or a
+    month); the maximum inside a chunk comes from a window, across chunks from a small table of
+    chunk maxima, so no key is ever processed by one task as a whole.
     """
+    keys = [key] if isinstance(key, str) else list(key)
+    orders = [order] if isinstance(order, str) else list(order)
     df = df.withColumn(CHUNK, chunk)
-    w = Window.partitionBy(key, CHUNK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w = (Window.partitionBy(*keys, CHUNK).orderBy(*orders)
+         .rowsBetween(Window.unboundedPreceding, -1))
     inner = df.withColumn("_inner", F.max(value).over(w))
-    prev = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (df.groupBy(key, CHUNK).agg(F.max(value).alias("_m"))
-             .select(key, CHUNK, F.max("_m").over(prev).alias("_carry")))
-    return (inner.join(carry, [key, CHUNK], "left")
+    prev = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.groupBy(*keys, CHUNK).agg(F.max(value).alias("_m"))
+             .select(*keys, CHUNK, F.max("_m").over(prev).alias("_carry")))
+    return (inner.join(carry, [*keys, CHUNK], "left")
             .withColumn(out, F.greatest("_inner", "_carry"))
             .drop("_inner", "_carry", CHUNK))
