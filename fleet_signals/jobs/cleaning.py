@@ -27,15 +27,18 @@ def clean_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_maint(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean service log: latest delivery per (machineID, datetime), codes as delivered."""
     return write_table(spark, cleaning.clean_events(Tables(spark, folder).maint), "clean_maint")
 
 
 def clean_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean error log: latest delivery per (machineID, datetime), codes as delivered."""
     return write_table(spark, cleaning.clean_events(Tables(spark, folder).error_log),
                        "clean_errors")
 
 
 def clean_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean failure log (the label source): latest delivery per (machineID, datetime)."""
     return write_table(spark, cleaning.clean_events(Tables(spark, folder).failures),
                        "clean_failures")
 

@@ -36,6 +36,7 @@ ROUNDS = 20
 
 
 def model_home(spark: SparkSession, folder: str) -> str:
+    """Folder of the models trained on the tables of ``folder``."""
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_dir(spark).rstrip('/')}/models/{key}"
 
@@ -90,6 +91,7 @@ def best_boosting_rounds(spark: SparkSession, folder: str, rounds: int = ROUNDS)
 
 
 def load_classifier(spark: SparkSession, folder: str):
+    """The saved classifier and its metadata, trained first when none is saved yet."""
     path = model_home(spark, folder) + "/classifier"
     try:
         return clf.load(path)
@@ -142,6 +144,7 @@ def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_forecasters(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved per-machine forecaster table, trained first when none is saved yet."""
     try:
         return fc.model_table(spark.read.parquet(model_home(spark, folder) + "/forecasters"))
     except AnalysisException:

@@ -17,6 +17,7 @@ P = Params()
 
 
 def failures_by_model_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct failure events and failing machines per machine model and component."""
     t = Tables(spark, folder)
     ev = events.with_model(events.normalized_events(t.failures, "failure"), t.machines)
     return ev.groupBy("model", "component").agg(
@@ -24,36 +25,43 @@ def failures_by_model_component(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_time_between_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and component: failures, first and last, mean hours between them."""
     ev = events.normalized_events(Tables(spark, folder).failures, "failure")
     return events.event_history(ev, "failure")
 
 
 def component_service_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine and component: services, first and last, mean hours between them."""
     ev = events.normalized_events(Tables(spark, folder).maint, "comp")
     return events.event_history(ev, "service")
 
 
 def errors_before_failures(spark: SparkSession, folder: str, window_hours: int = 48) -> DataFrame:
+    """Per failure event: error events and distinct codes in the window before it."""
     t = Tables(spark, folder)
     return events.errors_before_failures(t.failures, t.error_log, window_hours)
 
 
 def service_age_at_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per failure event: hours since the same component was last serviced."""
     t = Tables(spark, folder)
     return events.service_age_at_failure(t.failures, t.maint)
 
 
 def service_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service event: vibration count and mean in the day before and the day after."""
     t = Tables(spark, folder)
     return events.service_effect(t.maint, cleaning.clean_telemetry(t.telemetry))
 
 
 def pre_failure_sensor_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean sensors 0..47 hours before failure events, per failed component."""
     t = Tables(spark, folder)
     return events.pre_failure_profile(t.failures, cleaning.clean_telemetry(t.telemetry))
 
 
 def error_code_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct error events and machines per calendar month and normalized code."""
     ev = events.normalized_events(Tables(spark, folder).error_log, "errorID", keep_null=True)
     return (ev.withColumn("month", F.trunc(F.to_date("datetime"), "month"))
             .groupBy("month", F.col("component").alias("code"))
@@ -97,43 +105,52 @@ def annotate_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: raw rows, deliveries, redeliveries, conflicts, off-hour and missing values."""
     t = Tables(spark, folder)
     return quality.quality_report(t.telemetry, t.machines)
 
 
 def telemetry_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing hours between consecutive reading hours of each machine."""
     return quality.telemetry_gaps(Tables(spark, folder).telemetry, P.chunk_rows)
 
 
 def sensor_null_runs(spark: SparkSession, folder: str, min_len: int = 1) -> DataFrame:
+    """Runs of consecutive clean readings with a sensor missing, at least ``min_len`` long."""
     readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry)
     return quality.sensor_null_runs(readings, P.chunk_rows, min_len)
 
 
 def daily_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine, day and sensor: count, mean, min, max and sample deviation."""
     return quality.daily_summary(cleaning.clean_telemetry(Tables(spark, folder).telemetry))
 
 
 def vibration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings more than three deviations from the mean of the 32 readings before them."""
     readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry)
     return quality.vibration_anomalies(readings, P.chunk_rows)
 
 
 def latest_machine_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: latest reading time and last known value of each sensor."""
     return quality.latest_state(cleaning.clean_telemetry(Tables(spark, folder).telemetry))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per machine: deliveries, late deliveries and the largest lateness in hours."""
     return quality.late_arrivals(Tables(spark, folder).telemetry)
 
 
 def orphan_machine_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines reporting without attributes and listed machines never reporting."""
     t = Tables(spark, folder)
     return quality.orphan_keys(t.telemetry, t.machines)
 
 
 def density_histogram(spark: SparkSession, folder: str, column: str = "vibration",
                       bins: int = 30) -> DataFrame:
+    """Equal-width density histogram of a sensor over the clean readings."""
     readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry)
     return quality.density_histogram(readings, column, bins)
 
@@ -174,6 +191,7 @@ def label_horizon_sweep(spark: SparkSession, folder: str, horizons=(8, 24, 64, 7
 
 
 def label_balance_by_machine(spark: SparkSession, folder: str, horizon: int = 64) -> DataFrame:
+    """Per machine: readings, complete labels, positive labels and failure readings."""
     t = Tables(spark, folder)
     df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures), 0, horizon,
                              P.chunk_rows)

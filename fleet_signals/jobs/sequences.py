@@ -43,12 +43,14 @@ def fit_scalers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly vibration of every split scaled with its machine's training statistics."""
     rows = _split_rows(spark, folder)
     return sq.standardize(rows, sq.fit_scalers(rows)).select(
         "machineID", "hour", "split", F.col("value").alias("vibration"), "scaled")
 
 
 def lead_target(spark: SparkSession, folder: str, h: int = P.horizon) -> DataFrame:
+    """Hourly vibration with the value h rows later (the last value on the tail)."""
     series = sq.positioned_series(sq.hourly_series(Tables(spark, folder).telemetry))
     return sq.lead_target(series, h, P.chunk_rows).select("machineID", "hour", "value", "target")
 
@@ -80,6 +82,7 @@ def build_training_sequences(spark: SparkSession, folder: str, l: int = P.input_
 
 def scoring_windows(spark: SparkSession, folder: str, l: int = P.input_len,
                     h: int = P.horizon) -> DataFrame:
+    """Windows over each machine's whole hourly series, scaled inputs and raw targets."""
     rows = _split_rows(spark, folder)
     scaled = sq.standardize(rows, sq.fit_scalers(rows))
     return sq.sequence_windows(scaled, l, h, P.chunk_rows, x_col="scaled", y_col="value")
@@ -93,6 +96,7 @@ def build_scoring_windows(spark: SparkSession, folder: str, l: int = P.input_len
 
 def window_counts_by_split(spark: SparkSession, folder: str, l: int = P.input_len,
                            h: int = P.horizon) -> DataFrame:
+    """Hourly rows and complete samples per machine and split."""
     return sq.window_counts(_split_rows(spark, folder), l, h)
 
 

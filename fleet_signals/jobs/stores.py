@@ -27,6 +27,7 @@ def stream_telemetry_latest(spark: SparkSession, folder: str, store: str | None
 
 def stream_event_logs_latest(spark: SparkSession, folder: str, store: str | None = None,
                              checkpoint: str | None = None) -> DataFrame:
+    """Clean service, error and failure logs kept up to date from their delivery streams."""
     store = store or scratch_path(spark, "stream_events")
     checkpoint = checkpoint or scratch_path(spark, "stream_events_ckpt")
     sources = {kind: _path(folder, table) for kind, table, _ in EVENT_LOGS}

@@ -30,7 +30,8 @@ def quality_report(tel: DataFrame, machines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"),
         F.sum("missing").alias("missing"))
     per_key = per_key.withColumn(
-        "off_hour", (F.col("datetime") != truncate_hour("datetime")).cast("long") * F.col("versions"))
+        "off_hour",
+        (F.col("datetime") != truncate_hour("datetime")).cast("long") * F.col("versions"))
     rep = per_key.groupBy("machineID").agg(
         F.sum("rows").alias("n_rows"), F.sum("versions").alias("n_deliveries"),
         F.sum((F.col("versions") >= 2).cast("long")).alias("n_conflicts"),
