@@ -241,3 +241,21 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
         assert row["datetime"] == dt.datetime(2023, 3, 12, 2, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_csv_files_skip_long_lines_and_pad_short_ones(spark, tmp_path):
+    from fleet_signals.sources.csv_files import read_csv_table
+    path = tmp_path / "machines.csv"
+    path.write_text("machineID,model,age\n1,model1,3\n4,model2\n6,7,8,9\n10,x,12\n"
+                    "13,NA,15\n16,NaN,18\n")
+    df = read_csv_table(spark, str(path), "machines")
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(1, "model1", 3), (4, "model2", None), (10, "x", 12), (13, None, 15),
+                    (16, None, 18)]
+    assert df.select("machineID").count() == 5
+    tel = tmp_path / "telemetry.csv"
+    tel.write_text("datetime,machineID,volt,rotate,pressure,vibration\n"
+                   "2023-01-01 00:00:00,1,1.5,2,3,NaN\n1/1/2023 1:00:00 PM,1,x,2,3,4\n")
+    got = sorted(tuple(r)[:6] for r in read_csv_table(spark, str(tel), "telemetry").collect())
+    assert got == [(dt.datetime(2023, 1, 1), 1, 1.5, 2.0, 3.0, None),
+                   (dt.datetime(2023, 1, 1, 13), 1, None, 2.0, 3.0, 4.0)]
