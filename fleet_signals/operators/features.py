@@ -81,58 +81,73 @@ def stat_columns(sensors: Sequence[str] = SENSORS,
     return [stat_name(s, stat, k) for s in sensors for stat in ("mean", "std") for k in sizes]
 
 
-def add_rolling_stats(df: DataFrame, sensors: Sequence[str] = SENSORS,
-                      sizes: Sequence[int] = SENSOR_WINDOWS) -> DataFrame:
-    """Trailing mean and sample deviation over the current and up to k-1 earlier rows; NULL
-    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows.
-
-    Each frame of k rows is split into blocks of b rows (b the greatest common divisor of the
-    sizes). Count, mean and sum of squared deviations are computed once per b-row frame and
-    read back for the other blocks with ``lag``; the frame's statistics follow from the
-    decomposition of the sum of squares into within-block and between-block parts, which
-    stays exact for constant frames. The cost per row is b + k/b instead of k.
+def frame_stats(df: DataFrame, specs: Sequence[tuple[str, int, int, str]],
+                block: int) -> DataFrame:
+    """Count, mean and sample deviation of row frames, from block summaries.
+
+    Each spec (column, k, end, prefix) asks for the frame of k rows ending ``end`` rows before
+    the current one; it adds ``<prefix>_n``, ``<prefix>_mean`` and ``<prefix>_std``. Frames are
+    split into blocks of ``block`` rows (k must be a multiple). Count, mean and sum of squared
+    deviations are computed once per block-sized frame and read back for the other blocks with
+    ``lag``; the frame's statistics follow from splitting its sum of squares into within-block
+    and between-block parts, which stays exact for constant frames. The cost per row is
+    block + k / block instead of k. NULL values are skipped; the mean needs one value and the
+    deviation two.
     """
     w = chunk_window()
-    b = math.gcd(*sizes)
-    block = w.rowsBetween(1 - b, 0)
-    base = []
-    for s in sensors:
-        base += [F.count(s).over(block).alias(f"_n_{s}"), F.avg(s).over(block).alias(f"_m_{s}"),
-                 (F.var_pop(s).over(block) * F.count(s).over(block)).alias(f"_q_{s}")]
-    df = df.select("*", *base)
-    lags = []
-    for s in sensors:
-        for j in range(1, max(sizes) // b):
+    b = block
+    frame = w.rowsBetween(1 - b, 0)
+    cols = sorted({c for c, _, _, _ in specs})
+    df = df.select("*", *[x for c in cols for x in (
+        F.count(c).over(frame).alias(f"_bn_{c}"), F.avg(c).over(frame).alias(f"_bm_{c}"),
+        (F.var_pop(c).over(frame) * F.count(c).over(frame)).alias(f"_bq_{c}"))])
+    offsets = sorted({end + b * j for c, k, end, _ in specs for j in range(k // b)} - {0})
+    lagged = {}
+    for c in cols:
+        for off in offsets:
             for part in ("n", "m", "q"):
-                lags.append(F.lag(f"_{part}_{s}", b * j).over(w).alias(f"_{part}{j}_{s}"))
-    df = df.select("*", *lags)
-
-    def block_col(part: str, s: str, j: int) -> Column:
-        return F.col(f"_{part}_{s}") if j == 0 else F.col(f"_{part}{j}_{s}")
-
-    sums = []
-    for s in sensors:
-        for k in sizes:
-            blocks = range(k // b)
-            n = sum(F.coalesce(block_col("n", s, j), F.lit(0)) for j in blocks)
-            total = sum(F.coalesce(block_col("n", s, j) * block_col("m", s, j), F.lit(0.0))
-                        for j in blocks)
-            sums += [n.alias(f"_count{k}_{s}"),
-                     F.when(n > 0, total / n).alias(stat_name(s, "mean", k))]
-    df = df.select("*", *sums)
+                lagged[(part, c, off)] = f"_b{part}{off}_{c}"
+    df = df.select("*", *[F.lag(f"_b{part}_{c}", off).over(w).alias(name)
+                          for (part, c, off), name in lagged.items()])
+
+    def part_col(part: str, c: str, off: int) -> Column:
+        return F.col(f"_b{part}_{c}") if off == 0 else F.col(lagged[(part, c, off)])
+
+    firsts = []
+    for c, k, end, prefix in specs:
+        offs = [end + b * j for j in range(k // b)]
+        n = sum(F.coalesce(part_col("n", c, o), F.lit(0)) for o in offs)
+        total = sum(F.coalesce(part_col("n", c, o) * part_col("m", c, o), F.lit(0.0))
+                    for o in offs)
+        firsts += [n.cast("long").alias(f"{prefix}_n"),
+                   F.when(n > 0, total / n).alias(f"{prefix}_mean")]
+    df = df.select("*", *firsts)
     stds = []
-    for s in sensors:
-        for k in sizes:
-            mean = F.col(stat_name(s, "mean", k))
-            m2 = sum(F.coalesce(block_col("q", s, j) + block_col("n", s, j)
-                                * (block_col("m", s, j) - mean) * (block_col("m", s, j) - mean),
-                                F.lit(0.0)) for j in range(k // b))
-            n = F.col(f"_count{k}_{s}")
-            stds.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(stat_name(s, "std", k)))
+    for c, k, end, prefix in specs:
+        offs = [end + b * j for j in range(k // b)]
+        mean = F.col(f"{prefix}_mean")
+        m2 = sum(F.coalesce(part_col("q", c, o) + part_col("n", c, o)
+                            * (part_col("m", c, o) - mean) * (part_col("m", c, o) - mean),
+                            F.lit(0.0)) for o in offs)
+        n = F.col(f"{prefix}_n")
+        stds.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(f"{prefix}_std"))
     df = df.select("*", *stds)
-    helpers = [c for c in df.columns if c.startswith("_") and c.endswith(tuple(
-        "_" + s for s in sensors)) and c not in (HALO, CHUNK, MULTI)]
-    return df.drop(*helpers)
+    return df.drop(*[c for c in df.columns if c.startswith("_b") and c.endswith(
+        tuple("_" + x for x in cols))])
+
+
+def add_rolling_stats(df: DataFrame, sensors: Sequence[str] = SENSORS,
+                      sizes: Sequence[int] = SENSOR_WINDOWS) -> DataFrame:
+    """Trailing mean and sample deviation over the current and up to k-1 earlier rows; NULL
+    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows. Computed by
+    ``frame_stats`` from blocks of gcd(sizes) rows."""
+    specs = [(s, k, 0, f"_r{k}_{s}") for s in sensors for k in sizes]
+    df = frame_stats(df, specs, math.gcd(*sizes))
+    out = df.select("*", *[F.col(f"_r{k}_{s}_{stat}").alias(stat_name(s, name, k))
+                           for s in sensors for k in sizes
+                           for stat, name in (("mean", "mean"), ("std", "std"))])
+    return out.drop(*[f"_r{k}_{s}_{x}" for s in sensors for k in sizes
+                      for x in ("n", "mean", "std")])
 
 
 def fill_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import hours_between, truncate_hour
+from fleet_signals.operators.features import frame_stats
 from fleet_signals.operators.ordering import (
     HALO, chunk_window, chunked, forward_fill, running_max_before, with_positions)
 from fleet_signals.params import SENSORS
@@ -93,10 +95,9 @@ def vibration_anomalies(readings: DataFrame, chunk_rows: int, frame: int = 32,
     """Readings whose vibration is more than ``sigmas`` sample deviations from the mean of up
     to ``frame`` preceding readings (at least ``min_values`` of them non-NULL)."""
     df = chunked(with_positions(readings), frame, 0, chunk_rows)
-    ref = chunk_window().rowsBetween(-frame, -1)
-    df = df.select("*", F.count("vibration").over(ref).alias("_n"),
-                   F.avg("vibration").over(ref).alias("ref_mean"),
-                   F.stddev_samp("vibration").over(ref).alias("ref_std")).where(~F.col(HALO))
+    block = math.gcd(frame, 8)
+    df = frame_stats(df, [("vibration", frame, 1, "_ref")], block).where(~F.col(HALO))
+    df = df.withColumnsRenamed({"_ref_n": "_n", "_ref_mean": "ref_mean", "_ref_std": "ref_std"})
     return df.where(F.col("vibration").isNotNull() & (F.col("_n") >= min_values)
                     & (F.col("ref_std") > 0)
                     & (F.abs(F.col("vibration") - F.col("ref_mean")) > sigmas * F.col("ref_std"))
