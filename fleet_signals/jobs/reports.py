@@ -174,8 +174,8 @@ def label_horizon_sweep(spark: SparkSession, folder: str, horizons=(8, 24, 64, 7
     t = Tables(spark, folder)
     df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures), 0,
                              max(horizons), P.chunk_rows)
-    ahead = [F.max("is_failure").over(ft.chunk_window().rowsBetween(1, h)).alias(f"_a{h}")
-             for h in horizons]
+    df = df.withColumn("_fail_total", ft.running_count("is_failure"))
+    ahead = [(ft.failures_ahead(h) > 0).cast("int").alias(f"_a{h}") for h in horizons]
     df = df.select(HALO, "pos", "n", *ahead).where(~F.col(HALO))
     cols = []
     for h in horizons:

@@ -155,12 +155,19 @@ def fill_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return forward_fill(df.where(~F.col(HALO)), cols, default=F.lit(0.0))
 
 
+def running_count(flag: str) -> Column:
+    """Running total of a 0/1 flag within the chunk partition (halo rows included)."""
+    return F.sum(flag).over(chunk_window().rowsBetween(Window.unboundedPreceding, 0))
+
+
 def add_error_counts(df: DataFrame, sizes: Sequence[int] = ERROR_WINDOWS) -> DataFrame:
-    """Readings flagged with an error among the current and up to k-1 earlier rows."""
+    """Readings flagged with an error among the current and up to k-1 earlier rows, as the
+    difference of a running total and its value k rows back (one pass, any k)."""
+    df = df.withColumn("_err_total", running_count("is_error"))
     w = chunk_window()
     return df.select("*", *[
-        F.sum("is_error").over(w.rowsBetween(1 - k, 0)).cast("long").alias(f"error_sum_{k}hrs")
-        for k in sizes])
+        (F.col("_err_total") - F.coalesce(F.lag("_err_total", k).over(w), F.lit(0)))
+        .cast("long").alias(f"error_sum_{k}hrs") for k in sizes]).drop("_err_total")
 
 
 def add_last_service(df: DataFrame) -> DataFrame:
@@ -196,16 +203,23 @@ def add_lookahead(df: DataFrame, value: str, h: int) -> DataFrame:
     )
 
 
+def failures_ahead(horizon: int) -> Column:
+    """Failure readings among the next ``horizon`` rows, from the running total of failure
+    flags (``_fail_total``) and its value ``horizon`` rows ahead."""
+    return F.lead("_fail_total", horizon).over(chunk_window()) - F.col("_fail_total")
+
+
 def add_failure_label(df: DataFrame, horizon: int) -> DataFrame:
     """``failure`` 1 when a failure reading is among the next ``horizon`` rows (the current one
     excluded) and that horizon is complete; ``label_complete`` says whether it is."""
     complete = F.col("pos") <= F.col("n") - horizon
-    ahead = F.max("is_failure").over(chunk_window().rowsBetween(1, horizon))
+    df = df.withColumn("_fail_total", running_count("is_failure"))
     return df.select(
         "*",
-        F.when(complete & (ahead == 1), F.lit(1)).otherwise(F.lit(0)).alias("failure"),
+        F.when(complete & (failures_ahead(horizon) > 0), F.lit(1)).otherwise(F.lit(0))
+        .alias("failure"),
         complete.alias("label_complete"),
-    )
+    ).drop("_fail_total")
 
 
 def resolve_machines(machines: DataFrame) -> DataFrame:
