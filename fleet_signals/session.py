@@ -31,17 +31,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
 
-    Only when the session names none (local runs, tests) is a fresh scratch folder set.
+    Only when the session names none (local runs, tests) is a fresh scratch folder set. The
+    folder is also made the context's checkpoint folder, which ``DataFrame.checkpoint`` uses.
     """
+    sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None)
+    sc_dir = sc._jsc.sc().getCheckpointDir()
     if current:
+        if not sc_dir.isDefined():
+            sc.setCheckpointDir(current)
         return current
-    sc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if sc_dir.isDefined():
         return sc_dir.get()
     local = tempfile.mkdtemp(prefix="fleet-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
