@@ -64,3 +64,13 @@ def test_upsert_batches_resume_and_replay(spark, sf001, tmp_path):
     upserts.upsert_batches(spark, tel, bounds, store)       # a rerun changes nothing
     assert upserts.committed(spark, store) == {0, 1, 2, 3, 4}
     assert _sorted(upserts.stored_table(spark, store)) == _sorted(clean_telemetry(tel))
+
+
+def test_legacy_ingest_rerun_adds_no_line_twice(spark, sf001, tmp_path):
+    from fleet_signals.jobs import ingest
+    store, quarantine = str(tmp_path / "store"), str(tmp_path / "quarantine")
+    first = ingest.ingest_legacy_telemetry_csv(spark, sf001, store, quarantine).count()
+    again = ingest.ingest_legacy_telemetry_csv(spark, sf001, store, quarantine)
+    assert again.count() == first
+    assert again.select("file_name", "line_no").distinct().count() == first
+    assert spark.read.parquet(quarantine).count() > 0
