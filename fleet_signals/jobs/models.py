@@ -121,17 +121,28 @@ def failure_risk_watchlist(spark: SparkSession, folder: str, k: int = 20) -> Dat
 
 
 def _train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
-    """Train models for machines not yet in the store (a stopped run resumes after the
-    machines it saved) and return the stored table with histories and metrics."""
-    store = model_home(spark, folder) + "/forecasters"
+    """Train every machine's forecaster epoch by epoch into a store partitioned by epoch and
+    return the states after the last epoch. A stopped run resumes where it stopped: machines
+    already stored for an epoch are skipped, the others continue from their stored state
+    (weights and optimizer moments) of the epoch before."""
+    store = model_home(spark, folder) + "/forecaster_epochs"
     samples, scalers = training_sequences(spark, folder)
-    try:
-        done = spark.read.parquet(store).select("machineID")
-        samples = samples.join(done, "machineID", "left_anti")
-    except AnalysisException:
-        pass
-    fc.train_forecasters(samples, scalers, P).write.mode("append").parquet(store)
-    return spark.read.parquet(store)
+    samples = write_table(spark, samples, "forecaster_samples")
+    scalers = write_table(spark, scalers, "forecaster_scalers")
+    for epoch in range(P.epochs):
+        todo = samples
+        previous = None
+        try:
+            stored = spark.read.parquet(store)
+            done = stored.where(F.col("epoch") == epoch).select("machineID")
+            todo = samples.join(done, "machineID", "left_anti")
+            if epoch > 0:
+                previous = stored.where(F.col("epoch") == epoch - 1)
+        except AnalysisException:
+            pass
+        (fc.train_epoch(todo, scalers, previous, epoch, P)
+         .write.mode("append").partitionBy("epoch").parquet(store))
+    return spark.read.parquet(store).where(F.col("epoch") == P.epochs - 1)
 
 
 def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,9 +157,13 @@ def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
 def load_forecasters(spark: SparkSession, folder: str) -> DataFrame:
     """The saved per-machine forecaster table, trained first when none is saved yet."""
     try:
-        return fc.model_table(spark.read.parquet(model_home(spark, folder) + "/forecasters"))
+        stored = spark.read.parquet(model_home(spark, folder) + "/forecaster_epochs")
+        final = stored.where(F.col("epoch") == P.epochs - 1)
+        if final.limit(1).count():
+            return fc.model_table(final)
     except AnalysisException:
-        return fc.model_table(_train_forecasters(spark, folder))
+        pass
+    return fc.model_table(_train_forecasters(spark, folder))
 
 
 def forecast_vibration(spark: SparkSession, folder: str) -> DataFrame:
