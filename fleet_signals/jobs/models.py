@@ -82,7 +82,8 @@ def best_boosting_rounds(spark: SparkSession, folder: str, rounds: int = ROUNDS)
     cols = feature_columns(cats)
     train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "valid")
     model, losses, best = _fit_best(train, valid, cols, rounds)
-    truncated = clf.fit(train, cols, best, P.boosting_rate, P.tree_depth, P.seed)
+    truncated = model if best == rounds else clf.fit(train, cols, best, P.boosting_rate,
+                                                      P.tree_depth, P.seed)
     clf.save(truncated, model_home(spark, folder) + "/classifier_best_round",
              {"rounds": best, "features": cols, "categories": cats})
     return spark.createDataFrame(
