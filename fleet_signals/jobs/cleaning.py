@@ -10,13 +10,14 @@ from fleet_signals.session import scratch_path
 from fleet_signals.sources.tables import Tables
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def write_table(spark: SparkSession, df: DataFrame, name: str,
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and return the stored table.
 
     Reading the written table back also cuts the lineage, so later stages restart from it.
     """
     path = scratch_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.parquet(path)
 
 

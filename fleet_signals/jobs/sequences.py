@@ -76,7 +76,7 @@ def build_training_sequences(spark: SparkSession, folder: str, l: int = P.input_
     """Forecaster samples of every machine, written by split with the machine's scaler."""
     samples, scalers = training_sequences(spark, folder, l, h)
     stored = samples.join(scalers, "machineID")
-    return write_table(spark, stored.repartition("split"), "training_sequences").select(
+    return write_table(spark, stored, "training_sequences", ("split",)).select(
         "machineID", "split", "hour", "x", "y")
 
 
