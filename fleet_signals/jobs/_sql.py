@@ -1,4 +1,4 @@
-"""SQL building blocks shared by the reference queries of the jobs."""
+"""SQL building blocks shared by the SQL statements of the jobs' results."""
 
 from fleet_signals.params import SENSORS
 
