@@ -117,7 +117,7 @@ def telemetry_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensor_null_runs(spark: SparkSession, folder: str, min_len: int = 1) -> DataFrame:
     """Runs of consecutive clean readings with a sensor missing, at least ``min_len`` long."""
-    readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry)
+    readings = ft.flagged_readings(Tables(spark, folder).telemetry)
     return quality.sensor_null_runs(readings, P.chunk_rows, min_len)
 
 
@@ -128,7 +128,7 @@ def daily_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def vibration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Readings more than three deviations from the mean of the 32 readings before them."""
-    readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry)
+    readings = ft.flagged_readings(Tables(spark, folder).telemetry)
     return quality.vibration_anomalies(readings, P.chunk_rows)
 
 

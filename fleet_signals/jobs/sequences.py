@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleet_signals.jobs._sql import CLEAN_READINGS_SQL
 from fleet_signals.jobs.cleaning import write_table
-from fleet_signals.operators import cleaning
+from fleet_signals.operators import features as ft
 from fleet_signals.operators import sequences as sq
 from fleet_signals.operators.ordering import with_positions
 from fleet_signals.params import Params
@@ -103,7 +103,7 @@ def window_counts_by_split(spark: SparkSession, folder: str, l: int = P.input_le
 def trim_edges(spark: SparkSession, folder: str, l: int = P.input_len, h: int = P.horizon
                ) -> DataFrame:
     """Clean readings without each machine's first l and last h, which no forecast covers."""
-    readings = cleaning.clean_telemetry(Tables(spark, folder).telemetry).drop("ingest_seq")
+    readings = ft.flagged_readings(Tables(spark, folder).telemetry)
     pos = with_positions(readings)
     return pos.where((F.col("pos") > l) & (F.col("pos") <= F.col("n") - h)).select(
         "datetime", "machineID", "volt", "rotate", "pressure", "vibration")
