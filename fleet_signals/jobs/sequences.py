@@ -17,7 +17,7 @@ P = Params()
 
 
 def _split_rows(spark: SparkSession, folder: str, sensor: str = "vibration") -> DataFrame:
-    series = sq.hourly_series(Tables(spark, folder).telemetry, sensor)
+    series = sq.hourly_series(Tables(spark, folder).telemetry, sensor, keep_bucket=True)
     return sq.with_split(sq.positioned_series(series))
 
 
@@ -51,14 +51,16 @@ def standardize_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_target(spark: SparkSession, folder: str, h: int = P.horizon) -> DataFrame:
     """Hourly vibration with the value h rows later (the last value on the tail)."""
-    series = sq.positioned_series(sq.hourly_series(Tables(spark, folder).telemetry))
+    tel = Tables(spark, folder).telemetry
+    series = sq.positioned_series(sq.hourly_series(tel, keep_bucket=True))
     return sq.lead_target(series, h, P.chunk_rows).select("machineID", "hour", "value", "target")
 
 
 def sequence_windows(spark: SparkSession, folder: str, l: int = P.input_len,
                      h: int = P.horizon) -> DataFrame:
     """Unscaled input/target windows over each machine's whole hourly series."""
-    series = sq.positioned_series(sq.hourly_series(Tables(spark, folder).telemetry))
+    tel = Tables(spark, folder).telemetry
+    series = sq.positioned_series(sq.hourly_series(tel, keep_bucket=True))
     return sq.sequence_windows(series, l, h, P.chunk_rows).select("machineID", "hour", "x", "y")
 
 

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_signals.functions.columns import hours_between, truncate_hour
+from fleet_signals.functions.columns import hours_between, truncate_day, truncate_hour
 from fleet_signals.operators.features import frame_stats
 from fleet_signals.operators.ordering import (
-    HALO, chunk_window, chunked, forward_fill, running_max_before, with_positions)
+    BUCKET, HALO, chunk_window, chunked, forward_fill, running_max_before, with_positions)
 from fleet_signals.params import SENSORS
 
 
@@ -48,7 +48,9 @@ def quality_report(tel: DataFrame, machines: DataFrame) -> DataFrame:
 
 def telemetry_gaps(tel: DataFrame, chunk_rows: int) -> DataFrame:
     """Runs of missing hours between consecutive reading hours of each machine."""
-    hours = tel.select("machineID", truncate_hour("datetime").alias("hour")).distinct()
+    hours = (tel.select("machineID", truncate_hour("datetime").alias("hour"),
+                        truncate_day("datetime").alias(BUCKET))
+             .repartition("machineID", BUCKET).distinct())
     df = chunked(with_positions(hours, order="hour"), 1, 0, chunk_rows)
     df = df.withColumn("prev", F.lag("hour").over(chunk_window())).where(~F.col(HALO))
     gap = (hours_between("prev", "hour") - 1).cast("long")

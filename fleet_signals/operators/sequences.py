@@ -9,24 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleet_signals.functions.columns import nan_to_null, truncate_hour
-from fleet_signals.operators.ordering import HALO, chunk_window, chunked, with_positions
+from fleet_signals.functions.columns import nan_to_null, truncate_day, truncate_hour
+from fleet_signals.operators.ordering import BUCKET, HALO, chunk_window, chunked, with_positions
 
 SPLITS = ("train", "val", "test")
 
 
-def hourly_series(tel: DataFrame, sensor: str = "vibration") -> DataFrame:
+def hourly_series(tel: DataFrame, sensor: str = "vibration", keep_bucket: bool = False
+                  ) -> DataFrame:
     """(machineID, hour, value): mean of the sensor's non-NULL values per machine and hour.
 
     Rows repeating (machine, time, value) count once; corrections with other values all count.
-    Rows are shuffled once by (machine, hour), which serves both aggregations.
+    Rows are shuffled once by (machine, day), which serves both aggregations and, with
+    ``keep_bucket``, the position ranking that usually follows (the ``_bucket`` column stays).
     """
     v = (tel.select("machineID", "datetime", nan_to_null(sensor).alias("value"))
          .where(F.col("value").isNotNull())
          .withColumn("hour", truncate_hour("datetime"))
-         .repartition("machineID", "hour"))
-    distinct = v.select("machineID", "hour", "datetime", "value").distinct()
-    return distinct.groupBy("machineID", "hour").agg(F.avg("value").alias("value"))
+         .withColumn(BUCKET, truncate_day("datetime"))
+         .repartition("machineID", BUCKET))
+    distinct = v.select("machineID", BUCKET, "hour", "datetime", "value").distinct()
+    out = distinct.groupBy("machineID", BUCKET, "hour").agg(F.avg("value").alias("value"))
+    cols = ["machineID", "hour", "value"] + ([BUCKET] if keep_bucket else [])
+    return out.select(*cols)
 
 
 def first_of_each_value(tel: DataFrame, sensor: str = "vibration") -> DataFrame:
@@ -39,7 +44,8 @@ def first_of_each_value(tel: DataFrame, sensor: str = "vibration") -> DataFrame:
 
 
 def positioned_series(series: DataFrame) -> DataFrame:
-    """Hourly series with ``pos`` and ``n`` per machine."""
+    """Hourly series with ``pos`` and ``n`` per machine (reusing its day partitioning when the
+    series kept its ``_bucket``)."""
     return with_positions(series, order="hour")
 
 
