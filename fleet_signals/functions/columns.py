@@ -20,10 +20,18 @@ def normalize_code(c: Column | str) -> Column:
     return F.substring_index(F.lower(F.regexp_replace(c, r"\s+", "")), ";", 1)
 
 
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp's wall-clock reading.
+    Rebuilt in UTC from its fields, so no session time zone (or daylight-saving gap) enters."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.unix_micros(F.make_timestamp_ltz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.extract(F.lit("SECOND"), c), F.lit("UTC")))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    """``end - start`` in microseconds (works on zone-less timestamps)."""
-    return F.timestamp_diff("MICROSECOND", F.col(start) if isinstance(start, str) else start,
-                            F.col(end) if isinstance(end, str) else end)
+    """``end - start`` in microseconds, independent of the session time zone."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

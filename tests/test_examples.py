@@ -233,9 +233,13 @@ def test_hours_do_not_depend_on_the_session_time_zone(spark):
         [(dt.datetime(2023, 3, 12, 2, 30), 1, 0.0, 0.0, 0.0, 4.0, 1)], TELEMETRY_SCHEMA)
     lines = spark.createDataFrame([("export/m1/errors.csv", 2, "3/12/2023 2:30:00 AM,1,e")],
                                   CSV_LINES_SCHEMA)
+    night = spark.createDataFrame(
+        [(dt.datetime(2023, 3, 12, h), 1, 0.0, 0.0, 0.0, 1.0, h + 1) for h in range(5)],
+        TELEMETRY_SCHEMA)
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
+        assert quality.telemetry_gaps(night, 1000).count() == 0
         assert sq.hourly_series(tel).first()["hour"] == dt.datetime(2023, 3, 12, 2)
         row = lc.event_rows(lc.classify_lines(lines)).first()
         assert row["datetime"] == dt.datetime(2023, 3, 12, 2, 30)
