@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -29,42 +30,35 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster (``spark.checkpoint.dir``).
+    """The shared checkpoint folder of the cluster, also made the context's checkpoint folder.
 
-    Only when the session names none (local runs, tests) is a fresh scratch folder set. The
-    folder is also made the context's checkpoint folder, which ``DataFrame.checkpoint`` uses.
+    It is the session's ``spark.checkpoint.dir`` or else the folder already set on the context.
+    Only a local session that names neither gets a scratch folder of its own; on a cluster a
+    machine-local folder would be invisible to the other machines, so that raises.
     """
-    sc = spark.sparkContext
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = sc._jsc.sc().getCheckpointDir()
-    if current:
-        if not sc_dir.isDefined():
-            sc.setCheckpointDir(current)
-        return current
-    if sc_dir.isDefined():
-        return sc_dir.get()
-    local = tempfile.mkdtemp(prefix="fleet-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    context = spark.sparkContext._jsc.sc()
+    chosen = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir().isDefined():
+        if not chosen:
+            if not context.isLocal():
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            chosen = tempfile.mkdtemp(prefix="fleet-checkpoints-")
+        spark.sparkContext.setCheckpointDir(chosen)
+    return (chosen or context.getCheckpointDir().get()).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for a job's written tables."""
-    base = checkpoint_dir(spark)
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.getpid()}-{next(_counter)}"
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-
-
-def _count():
-    i = 0
-    while True:
-        i += 1
-        yield i
+    """A new path under the checkpoint folder for a job's written tables. Spark creates the
+    folder on the first write, on whatever file system the checkpoint folder lies."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-_counter = _count()
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the checkpoint folder and read back: cuts the lineage, and
+    later stages survive the loss of executors."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _shipped: set[int] = set()
