@@ -56,9 +56,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all words in order, and for each text the index of its first word (with the total
-    at the end)."""
+def spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' lower-cased bytes; where each word begins in them, and its size; and for each text
+    the index of its first word (with the total at the end)."""
     data, at = text_bytes(texts)
     low = LOWER[data]
     solid = np.concatenate([SOLID[low], [False]])
@@ -68,20 +68,29 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[inner] = solid[inner]
     begin = np.flatnonzero(first)
     last = solid[:-1] & ~solid[1:]
-    if len(data):
-        ends = np.unique(at[1:])
-        ends = ends[ends > 0] - 1
-        last[ends] = solid[ends]
-    size = np.flatnonzero(last) + 1 - begin
+    ends = np.unique(at[1:])
+    ends = ends[ends > 0] - 1
+    last[ends] = solid[ends]
+    return low, begin, np.flatnonzero(last) + 1 - begin, np.searchsorted(begin, at)
+
+
+def codes(low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A 64-bit code of each stretch of bytes, eight bytes at a time."""
     padded = np.concatenate([low, np.zeros(8, np.uint8)])
     wide = np.ndarray(len(low) + 1, np.uint64, padded, strides=(1,))
-    code, left, rest = size.astype(np.uint64), size, np.arange(len(begin))
-    place = begin
+    code, left, rest, place = size.astype(np.uint64), size, np.arange(len(begin)), begin
     while len(rest):
         code[rest] = mix((code[rest] + np.uint64(0x9E3779B97F4A7C15)) ^ (wide[place] & KEEP[np.minimum(left, 8)]))
         more = left > 8
         rest, left, place = rest[more], left[more] - 8, place[more] + 8
-    return code, np.searchsorted(begin, at)
+    return code
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words in order, and for each text the index of its first word (with the total
+    at the end)."""
+    low, begin, size, at = spans(texts)
+    return codes(low, begin, size), at
 
 
 def shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
