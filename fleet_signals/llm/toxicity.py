@@ -2,7 +2,7 @@
 
 The kernel compares words by their subsequences of three letters. Each occurrence counts less the
 wider it is spread, so ``id*iot`` or ``iidiot`` still resemble ``idiot``. Single letters in a row
-(``i d i o t``) are read as one word. Digits that stand for letters are read as these.
+(``i d i o t``) are read as one word.
 
 Training sees a bounded number of labelled documents. A toxic document need not be toxic in every
 word, so words are the examples: those that set toxic documents apart, against words of clean ones.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_signals.llm import text
@@ -32,11 +32,12 @@ GAIN = 10
 REACH = 7
 #: Factor for each letter that a triple spans.
 DECAY = 0.7
-#: Letters a-z are 1 to 26, with digits that look like them; bytes of other letters share 27 to 63.
+#: Letters a-z are 1 to 26, bytes of other letters share 27 to 63; whatever is 0 only widens a triple.
 LETTER = np.zeros(256, np.int64)
 LETTER[97:123] = np.arange(1, 27)
 LETTER[128:] = 27 + np.arange(128) % 37
-LETTER[np.frombuffer(b"013457", np.uint8)] = LETTER[np.frombuffer(b"oieast", np.uint8)]
+#: Margins below this are all clean, and need no exact value.
+FLOOR = -0.5
 
 
 def triples(low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -50,13 +51,53 @@ def triples(low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> Iterator[tu
             yield word[:-last][inside], (a[inside] << 12) + (b[inside] << 6) + c[inside], DECAY ** (last + 1)
 
 
-def decide(table: np.ndarray, low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Sum of ``table`` over each word's triples, by the length of the word's own vector."""
-    total, norm = np.zeros(len(begin)), np.zeros(len(begin))
+def merged(word: np.ndarray, triple: np.ndarray, value: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' vectors at length 1, with one entry for each word and triple."""
+    key, place = np.unique(word << 18 | triple, return_inverse=True)
+    value, word = np.bincount(place, value, len(key)), key >> 18
+    return word, key & (1 << 18) - 1, value / np.sqrt(np.bincount(word, value * value, n))[word]
+
+
+def vectors(low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word, triple, value) of the words' vectors."""
+    parts = [(w, t, np.full(len(w), x)) for w, t, x in triples(low, begin, size)]
+    return merged(*(np.concatenate(p) for p in zip(*parts, strict=True)), len(begin))
+
+
+def margins(table: np.ndarray, bias: float, low: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The machine's margin for each word, FLOOR at least.
+
+    Taking repeated triples apart makes a vector seem shorter and so its margin larger. Only words
+    that pass FLOOR even so need their exact vector.
+    """
+    total, norm = np.zeros(len(begin)), np.full(len(begin), 1e-9)
     for word, triple, weight in triples(low, begin, size):
         total += weight * np.bincount(word, table[triple], len(begin))
         norm += weight * weight * np.bincount(word, minlength=len(begin))
-    return total / np.sqrt(np.maximum(norm, 1e-9))
+    near = np.flatnonzero(total / np.sqrt(norm) + bias > FLOOR)
+    margin = np.full(len(begin), FLOOR)
+    if len(near):
+        word, triple, value = vectors(low, begin[near], size[near])
+        margin[near] = np.maximum(FLOOR, np.bincount(word, value * table[triple], len(near)) + bias)
+    return margin
+
+
+def cover(docs_of: list[np.ndarray], times: int = 2) -> list[int]:
+    """Picks the lists that explain most documents not yet explained ``times`` times, best first.
+
+    A word that merely stands beside insults, as in a copied passage, explains nothing new.
+    """
+    need = np.full(1 + max((d.max() for d in docs_of if len(d)), default=0), times)
+    left, picked = set(range(len(docs_of))), []
+    while left:
+        gain = {k: int((need[docs_of[k]] > 0).sum()) for k in left}
+        best = max(gain, key=lambda k: (gain[k], -k))
+        if gain[best] < 3:
+            break
+        need[docs_of[best]] -= 1
+        picked.append(best)
+        left = {k for k in left if gain[k] > 2} - {best}
+    return picked
 
 
 def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,23 +105,15 @@ def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(words), np.uint8), np.cumsum(size) - size, size
 
 
-def vectors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, triple, value) of the words' normalised vectors; a triple may come several times."""
-    parts = [(w, t, np.full(len(w), x)) for w, t, x in triples(*_joined(words))]
-    word, triple, value = (np.concatenate(p) for p in zip(*parts, strict=True))
-    return word, triple, value / np.sqrt(np.bincount(word, value * value, len(words)))[word]
-
-
 def train(toxic: list[bytes], clean: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, float]:
     """(weight of each letter triple, bias) of the machine that tells toxic words from clean ones."""
-    at, triple, value = vectors(landmarks)
+    at, mark, size = vectors(*_joined(landmarks))
     basis = np.zeros((64**3, len(landmarks)), np.float32)
-    np.add.at(basis, (triple, at), value)
-    word, triple, value = vectors(toxic + clean)
+    basis[mark, at] = size
+    word, triple, value = vectors(*_joined(toxic + clean))
     kernel = np.zeros((len(toxic) + len(clean), len(landmarks)))
     for k in range(len(landmarks)):
         kernel[:, k] = np.bincount(word, value * basis[triple, k], len(kernel))
-    _, mark, size = vectors(landmarks)
     among = np.array([np.bincount(at, size * basis[mark, k], len(landmarks)) for k in range(len(landmarks))])
     spread, axes = np.linalg.eigh((among + among.T) / 2)
     real = spread > 1e-6 * spread[-1]
@@ -106,16 +139,16 @@ def _worst(shared):
         for batch in text.steps(batches):
             low, begin, size, at = text.spans(batch["text"])
             _, first, word = np.unique(text.codes(low, begin, size), return_index=True, return_inverse=True)
-            value = np.append(decide(table, low, begin[first], size[first])[word] if len(begin) else [], -1e9)
+            value = margins(table, bias, low, begin[first], size[first])[word]
             single = np.flatnonzero(np.diff(np.concatenate([[0], (size == 1) & (LETTER[low[begin]] > 0), [0]]).astype(int)))
             for a, b in single.reshape(-1, 2).tolist():  # rows of single letters; they may not cross texts
                 for k in range(np.searchsorted(at, a, "right") - 1, np.searchsorted(at, b)):
                     one, end = max(a, at[k]), min(b, at[k + 1])
                     if end - one > 2:
-                        value[one] = max(value[one], decide(table, low[begin[one:end]], np.array([0]), np.array([end - one]))[0])
+                        value[one] = max(value[one], margins(table, bias, low[begin[one:end]], np.array([0]), np.array([end - one]))[0])
             full = at[:-1] < at[1:]
-            worst = np.full(batch.num_rows, -1.0)
-            worst[full] = np.maximum.reduceat(value, at[:-1][full]) + bias
+            worst = np.full(batch.num_rows, FLOOR)
+            worst[full] = np.maximum.reduceat(value, at[:-1][full])
             yield pa.record_batch({"doc_id": batch["doc_id"], "margin": worst})
     return run
 
@@ -142,31 +175,33 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if len(of) < 2:
         return docs.select("doc_id", F.lit(float(sum(k * n for k, n in of.items()) / max(1, sum(of.values())))).alias("score"))
 
-    words = (sample.dropDuplicates(["text", "toxic"]).select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), "[ \\t-\\r]+"))).alias("word"))
-             .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
+    number = F.dense_rank().over(Window.orderBy("doc_id"))
+    words = (sample.withColumn("number", number).select("toxic", "number", F.explode(F.array_distinct(F.split(F.lower("text"), "[ \\t-\\r]+"))).alias("word"))
+             .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"), F.collect_list(F.when(F.col("toxic") == 1, F.col("number"))).alias("docs")))
     share = of[1] / (of[0] + of[1])
     both = F.col("bad") + F.col("good")
     gain = F.col("bad") * F.log(F.col("bad") / (both * share)) + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (both * (1 - share)))).otherwise(0)
     toxic = words.where(F.col("bad") > both * share).withColumn("gain", gain).where(F.col("gain") > GAIN).orderBy(F.desc("gain"), "word").limit(TOXIC_WORDS).toPandas()
-    common = words.where("good > 0").where(F.col("bad") <= both * share).orderBy(F.desc(F.col("good") > 20), F.xxhash64("word")).limit(CLEAN_WORDS).toPandas()
-    bad, good = _letters(toxic["word"].tolist()), _letters(common["word"].tolist())
+    clean = words.where("good > 0").where(F.col("bad") <= both * share).orderBy(F.desc(F.col("good") > 20), F.xxhash64("word")).limit(CLEAN_WORDS).select("word").toPandas()
+    bad = _letters([toxic["word"][k] for k in cover([np.array(d, int) for d in toxic["docs"]])])
+    good = _letters(clean["word"].tolist())
     if not bad or not good:
         return docs.select("doc_id", F.lit(float(share)).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(train(bad, good, bad[:LANDMARKS // 2] + good[:LANDMARKS // 2]))
-    margins = lambda rows: rows.select("doc_id", "text").mapInArrow(_worst(shared), "doc_id long, margin double")
-    seen = margins(sample).join(F.broadcast(chosen), "doc_id").toPandas()
+    judged = lambda rows: rows.select("doc_id", "text").mapInArrow(_worst(shared), "doc_id long, margin double")
+    seen = judged(sample).join(F.broadcast(chosen), "doc_id").toPandas()
     sample.unpersist()
     slope, middle = calibrate(seen["margin"].to_numpy(), seen["toxic"].to_numpy(float))
-    return margins(docs).select("doc_id", (1 / (1 + F.exp(slope * (middle - F.col("margin"))))).alias("score"))
+    return judged(docs).select("doc_id", (1 / (1 + F.exp(slope * (middle - F.col("margin"))))).alias("score"))
 
 
 def calibrate(margin: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """(slope, middle) of the logistic curve through the margins, both classes weighing the same."""
     x, weight = np.column_stack([margin, np.ones(len(margin))]), np.where(toxic > 0, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
     w = np.array([1.0, 0.0])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (weight * (toxic - p)) - 1e-3 * w
-        w = w + np.clip(np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), slope), -2, 2)
+        slope = x.T @ (weight * (toxic - p)) - 1e-6 * w
+        w = w + np.clip(np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-6 * np.eye(2), slope), -3, 3)
     steep = max(float(w[0]), 1e-3)
     return steep, -float(w[1]) / steep
