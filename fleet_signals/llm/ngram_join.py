@@ -30,8 +30,6 @@ from fleet_signals.session import materialize
 
 #: Documents that one search group holds, about.
 GROUP = 1000
-#: Ids of documents to compare that are sent to all executors; beyond, the join shuffles.
-BROADCAST_IDS = 2_000_000
 #: Cost of probing a long list against merging it, as the method's authors measured it.
 PROBE = 0.0085
 
@@ -179,8 +177,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     members = materialize(members.union(sizes.select(F.col("hub").alias("doc_id"), "hub", "shelf", every.alias("chunk"), "chunks")), "members")
 
     involved = materialize(members.select("doc_id").distinct(), "involved")
-    few = involved.count() <= BROADCAST_IDS
-    sets = docs.join(F.broadcast(involved) if few else involved, "doc_id", "left_semi").mapInArrow(_sets(words), "doc_id long, codes array<long>")
+    sets = text.join_ids(docs, involved, "left_semi").mapInArrow(_sets(words), "doc_id long, codes array<long>")
     sets = materialize(sets, "sets")
 
     asks = F.lit(True).alias("asks")

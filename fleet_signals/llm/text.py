@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -110,3 +111,13 @@ def shingles(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield whole
         else:
             yield code[:0]
+
+
+#: Ids that may be sent to all executors; beyond, a join on them shuffles.
+BROADCAST_IDS = 2_000_000
+
+
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (``left_semi``) or without (``left_anti``) the doc_ids of ``ids``, a table that
+    has been written. Few ids go to the documents; documents meet many ids in a shuffle."""
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
