@@ -31,7 +31,7 @@ def fold(number: int) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of each document: counts by kind, a digest of the strictly written spans, all spans."""
     found = pii.find_pii(text.read(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda m, k=kind: m["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in pii.STRICT]
+    counts = [F.size(F.expr(f"filter(base, m -> m.kind = '{kind}')")).cast("long").alias(f"n_{kind}") for kind in pii.STRICT]
     return found.select("doc_id", *counts, F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"), pii.written(F.col("spans")).alias("spans"))
 
 

@@ -1,5 +1,7 @@
 """The corpus jobs and the pipeline run over the tables, and over the odd ones, with all rows."""
 
+import hashlib
+
 import pytest
 
 import corpus_pipeline
@@ -11,7 +13,16 @@ from fleet_signals.llm import jobs, text
     (jobs.toxicity_scores, "documents"), (jobs.similar_documents, "documents"), (jobs.language_model_scores, "documents"),
     (jobs.document_quality, "documents"), (jobs.url_verdicts, "pages")])
 def test_a_row_for_each_row(spark, odd, job, table):
-    assert job(spark, odd).count() == text.read(spark, odd, table).count()
+    assert len(job(spark, odd).collect()) == text.read(spark, odd, table).count()
+
+
+def test_personal_data_digest(spark, sf001):
+    for r in jobs.personal_data(spark, sf001).collect():
+        spans = r.spans.split(",") if r.spans else []
+        assert r.n_email + r.n_ip + r.n_card + r.n_phone <= len(spans)
+        if r.n_email + r.n_ip + r.n_card + r.n_phone == len(spans):
+            assert r.base_sha256 == hashlib.sha256(r.spans.encode()).hexdigest()
+            assert r.n_ip == sum(s.startswith("ip:") for s in spans)
 
 
 def test_packing_and_search_on_odd_rows(spark, odd):
