@@ -75,48 +75,56 @@ class Model:
         return np.bincount(owner, total, len(texts))
 
 
-def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray, deepest: int) -> Model:
-    """The model of the counts of ``byte`` after ``context``.
+def weighted(zeros: np.ndarray, ones: np.ndarray, at: list[np.ndarray], parent: list[np.ndarray]) -> np.ndarray:
+    """Probability of a 1 at each state (row) for each decision (column).
 
-    A context is a number whose lowest byte is the latest of ``depth`` ones. If a context is given,
-    so must be what remains of it without its first byte and without its last.
+    ``at`` lists the states of each depth, ``parent`` the states without their first byte.
     """
-    key = (depth.astype(np.uint64) << np.uint64(56)) | context.astype(np.uint64)
-    states, row = np.unique(np.append(key, np.uint64(0)), return_inverse=True)
-    n = len(states)
-    counts = np.bincount(row[:-1] * 256 + byte, count, n * 256).reshape(n, 256)
-    level = (states >> np.uint64(56)).astype(int)
-    bare = states & np.uint64((1 << 56) - 1)
-    place = lambda d, c: np.searchsorted(states, (np.uint64(d) << np.uint64(56)) | c)
-    at = [np.flatnonzero(level == d) for d in range(deepest + 1)]
-    parent = [np.zeros(0, int)] + [place(d - 1, bare[at[d]] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, deepest + 1)]
-
-    zeros, ones = bits(counts)
-    used = np.flatnonzero((zeros + ones).any(0))  # decisions that never came up stay at one half
-    zeros, ones = zeros[:, used], ones[:, used]
+    n, deepest = len(zeros), len(at) - 1
     own, split = log_kt(zeros, ones), np.zeros(zeros.shape)
-    weighted, rest0, rest1, has = own.copy(), zeros.copy(), ones.copy(), np.zeros(n, bool)
+    mixed, rest0, rest1, has = own.copy(), zeros.copy(), ones.copy(), np.zeros(n, bool)
     for d in range(deepest, -1, -1):
         s = at[d][has[at[d]]]
         split[s] += log_kt(np.maximum(rest0[s], 0), np.maximum(rest1[s], 0))  # contexts not given
-        weighted[s] = np.logaddexp(own[s], split[s]) - np.log(2)
+        mixed[s] = np.logaddexp(own[s], split[s]) - np.log(2)
         if d:
-            for total, part in ((split, weighted[at[d]]), (rest0, -zeros[at[d]]), (rest1, -ones[at[d]])):
+            for total, part in ((split, mixed[at[d]]), (rest0, -zeros[at[d]]), (rest1, -ones[at[d]])):
                 np.add.at(total, parent[d], part)
             has[parent[d]] = True
-    del weighted, rest0, rest1
 
     share = np.where(has[:, None], 1 / (1 + np.exp(np.clip(split - own, -700, 700))), 1)
-    del split, own
     estimate = (ones + 0.5) / (zeros + ones + 1)
     sure, left = np.zeros(estimate.shape), np.ones(estimate.shape)
     for d in range(1, deepest + 1):
         s, p = at[d], parent[d]
         sure[s] = sure[p] + left[p] * share[p] * estimate[p]
         left[s] = left[p] * (1 - share[p])
+    return np.clip(sure + left * estimate, 1e-7, 1 - 1e-7)
+
+
+def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray, deepest: int) -> Model:
+    """The model of the counts of ``byte`` after ``context``.
+
+    A context is a number whose lowest byte is the latest of ``depth`` ones. If a context is given,
+    so must be what remains of it without its first byte and without its last.
+    """
+    key = (depth.astype(np.uint64) << np.uint64(56)) | context.astype(np.uint64)
+    states, row = np.unique(np.append(key, np.uint64(0)), return_inverse=True)
+    n = len(states)
+    counts = np.bincount(row[:-1] * 256 + byte, count, n * 256).reshape(n, 256)
+    level = (states >> np.uint64(56)).astype(int)
+    bare = states & np.uint64((1 << 56) - 1)
+    place = lambda d, c: np.searchsorted(states, (np.uint64(d) << np.uint64(56)) | c)
+    at = [np.flatnonzero(level == d) for d in range(deepest + 1)]
+    parent = [np.zeros(0, int)] + [place(d - 1, bare[at[d]] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, deepest + 1)]
+
+    zeros, ones = bits(counts)
     one = np.full((n, 256), 0.5, np.float32)
-    one[:, used] = np.clip(sure + left * estimate, 1e-7, 1 - 1e-7)
-    del sure, left, share, estimate, zeros, ones
+    used = np.flatnonzero((zeros + ones).any(0))  # decisions that never came up stay at one half
+    for k in range(0, len(used), 32):  # trees of different decisions are independent
+        some = used[k:k + 32]
+        one[:, some] = weighted(zeros[:, some], ones[:, some], at, parent)
+    del zeros, ones, counts
 
     cost = np.zeros((n, 512), np.float32)
     for width in (1, 2, 4, 8, 16, 32, 64, 128):
