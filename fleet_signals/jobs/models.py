@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from fleet_signals.jobs.cleaning import write_table
-from fleet_signals.jobs.sequences import scoring_windows, training_sequences
+from fleet_signals.jobs.sequences import sequence_windows, training_sequences
 from fleet_signals.operators import cleaning
 from fleet_signals.operators import evaluation as ev
 from fleet_signals.operators import features as ft
@@ -24,7 +24,7 @@ from fleet_signals.params import Params
 from fleet_signals.plans import classifier as clf
 from fleet_signals.plans import forecaster as fc
 from fleet_signals.plans.features import build_features, feature_columns
-from fleet_signals.session import checkpoint_dir
+from fleet_signals.session import checkpoint_dir, path_status
 from fleet_signals.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -94,11 +94,9 @@ def best_boosting_rounds(spark: SparkSession, folder: str, rounds: int = ROUNDS)
 def load_classifier(spark: SparkSession, folder: str):
     """The saved classifier and its metadata, trained first when none is saved yet."""
     path = model_home(spark, folder) + "/classifier"
-    try:
-        return clf.load(path)
-    except (AnalysisException, Exception):
+    if path_status(spark, path + "/_meta") is None:
         train_failure_model(spark, folder)
-        return clf.load(path)
+    return clf.load(path)
 
 
 def score_failures(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +167,7 @@ def load_forecasters(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_vibration(spark: SparkSession, folder: str) -> DataFrame:
     """Next H hourly vibration values for every scoring window, from the saved models."""
-    return fc.forecast(scoring_windows(spark, folder), load_forecasters(spark, folder))
+    return fc.forecast(sequence_windows(spark, folder), load_forecasters(spark, folder))
 
 
 def score_fleet(spark: SparkSession, folder: str) -> DataFrame:

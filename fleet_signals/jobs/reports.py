@@ -36,6 +36,11 @@ def component_service_history(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_history(ev, "service")
 
 
+def service_interval_by_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution over the fleet of the hours between services of the same component."""
+    return events.service_intervals(events.normalized_events(Tables(spark, folder).maint, "comp"))
+
+
 def errors_before_failures(spark: SparkSession, folder: str, window_hours: int = 48) -> DataFrame:
     """Per failure event: error events and distinct codes in the window before it."""
     t = Tables(spark, folder)
@@ -246,6 +251,14 @@ FROM ({_norm_events(table, code)}) e GROUP BY machineID, component
 MEAN_TIME_BETWEEN_FAILURES_SQL = _history_sql("failures", "failure", "failure")
 COMPONENT_SERVICE_HISTORY_SQL = _history_sql("maint", "comp", "service")
 
+SERVICE_INTERVAL_BY_COMPONENT_SQL = f"""
+SELECT component, count(*) AS n_intervals, min(h) AS min_hours, avg(h) AS mean_hours, max(h) AS max_hours,
+       {', '.join(f'quantile_cont(h, {q / 100}) AS p{q}_hours' for q in (10, 25, 50, 75, 90))}
+FROM (SELECT component, epoch(datetime - lag(datetime) OVER (PARTITION BY machineID, component ORDER BY datetime)) / 3600 AS h
+      FROM ({_norm_events('maint', 'comp')}) e) i
+WHERE h IS NOT NULL GROUP BY component
+"""
+
 ERRORS_BEFORE_FAILURES_SQL = f"""
 SELECT f.machineID, f.datetime, f.component,
        count(e.machineID) AS n_errors, count(DISTINCT e.component) AS n_codes

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleet_signals.jobs._sql import CLEAN_READINGS_SQL, latest_events_sql
 from fleet_signals.params import SENSORS
@@ -36,10 +37,11 @@ def stream_event_logs_latest(spark: SparkSession, folder: str, store: str | None
 
 
 def stream_hourly_resample(spark: SparkSession, folder: str, store: str | None = None,
-                           checkpoint: str | None = None) -> DataFrame:
-    """Hourly sensor means per machine kept up to date from the reading stream."""
+                           checkpoint: str | None = None, hourly: str | None = None) -> DataFrame:
+    """Hourly sensor means per machine kept up to date from the reading stream. ``hourly`` holds
+    them, by default beside ``store``, so a restart with the same store goes on with the same table."""
     store = store or scratch_path(spark, "stream_hourly_readings")
-    hourly = scratch_path(spark, "stream_hourly")
+    hourly = hourly or f"{store.rstrip('/')}-hourly"
     checkpoint = checkpoint or scratch_path(spark, "stream_hourly_ckpt")
     latest.run_telemetry_latest(spark, _path(folder, "telemetry"), store, checkpoint,
                                 hourly_store=hourly)
@@ -48,10 +50,13 @@ def stream_hourly_resample(spark: SparkSession, folder: str, store: str | None =
 
 def upsert_telemetry_batches(spark: SparkSession, folder: str, n_batches: int = 8,
                              store: str | None = None) -> DataFrame:
-    """Merge telemetry into a stored clean table in ``n_batches`` consecutive ingest_seq
-    ranges; committed batches are skipped on a rerun."""
+    """Merge telemetry that is new to a stored clean table, in ``n_batches`` consecutive
+    ingest_seq ranges; on a rerun only later deliveries are read."""
     store = store or scratch_path(spark, "upsert_telemetry")
     tel = Tables(spark, folder).telemetry
+    _, high = upserts.progress(spark, store)
+    if high is not None:
+        tel = tel.where(F.col("ingest_seq") > high)
     bounds = upserts.seq_ranges(tel, n_batches)
     upserts.upsert_batches(spark, tel, bounds, store)
     return upserts.stored_table(spark, store)

@@ -9,7 +9,7 @@ no machine-wide cross product is ever formed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import hours_between, normalize_code, truncate_hour
@@ -138,3 +138,15 @@ def pre_failure_profile(failures: DataFrame, readings: DataFrame, hours: int = 4
         F.count(F.lit(1)).alias("n"),
         *[F.avg(s).alias(s) for s in ("volt", "rotate", "pressure", "vibration")])
 
+
+def service_intervals(events: DataFrame) -> DataFrame:
+    """Per component: number, range, mean and exact quantiles (interpolated between neighbours) of the
+    hours between consecutive events of the same machine and component.
+
+    Quantiles come from counts of equal intervals, which combine before the shuffle."""
+    own = Window.partitionBy("machineID", "component").orderBy("datetime")
+    hours = hours_between(F.lag("datetime").over(own), F.col("datetime"))
+    gaps = events.select("component", hours.alias("h")).where("h IS NOT NULL")
+    quantiles = [F.percentile("h", q / 100).alias(f"p{q}_hours") for q in (10, 25, 50, 75, 90)]
+    return gaps.groupBy("component").agg(F.count("*").alias("n_intervals"), F.min("h").alias("min_hours"),
+                                         F.avg("h").alias("mean_hours"), F.max("h").alias("max_hours"), *quantiles)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import hours_between, truncate_day, truncate_hour
-from fleet_signals.operators.features import frame_stats
 from fleet_signals.operators.ordering import (
     BUCKET, HALO, chunk_window, chunked, forward_fill, running_max_before, with_positions)
 from fleet_signals.params import SENSORS
@@ -69,7 +67,7 @@ def sensor_null_runs(readings: DataFrame, chunk_rows: int, min_len: int = 1) ->
     for s in SENSORS:
         is_null = F.col(s).isNull()
         prev_null = F.coalesce(F.lag(F.col(s).isNull()).over(w), F.lit(False))
-        starts.append(F.when(is_null & ~prev_null, F.col("datetime")).alias("_start_" + s))
+        starts.append(F.when(is_null & ~prev_null & ~F.col(HALO), F.col("datetime")).alias("_start_" + s))
     df = df.select("*", *starts)
     df = forward_fill(df, ["_start_" + s for s in SENSORS]).where(~F.col(HALO))
     runs = df.select("machineID", "datetime", F.explode(F.array(*[
@@ -97,10 +95,10 @@ def vibration_anomalies(readings: DataFrame, chunk_rows: int, frame: int = 32,
     """Readings whose vibration is more than ``sigmas`` sample deviations from the mean of up
     to ``frame`` preceding readings (at least ``min_values`` of them non-NULL)."""
     df = chunked(with_positions(readings), frame, 0, chunk_rows)
-    block = math.gcd(frame, 8)
-    df = frame_stats(df, [("vibration", frame, 1, "_ref")], block).where(~F.col(HALO))
-    df = df.withColumnsRenamed({"_ref_n": "_n", "_ref_mean": "ref_mean", "_ref_std": "ref_std"})
-    return df.where(F.col("vibration").isNotNull() & (F.col("_n") >= min_values)
+    before = chunk_window().rowsBetween(-frame, -1)
+    df = df.select("*", F.count("vibration").over(before).alias("_n"), F.avg("vibration").over(before).alias("ref_mean"),
+                   F.stddev_samp("vibration").over(before).alias("ref_std"))
+    return df.where(~F.col(HALO)).where(F.col("vibration").isNotNull() & (F.col("_n") >= min_values)
                     & (F.col("ref_std") > 0)
                     & (F.abs(F.col("vibration") - F.col("ref_mean")) > sigmas * F.col("ref_std"))
                     ).select("machineID", "datetime", "vibration", "ref_mean", "ref_std")

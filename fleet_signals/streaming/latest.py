@@ -21,17 +21,19 @@ from pyspark.sql import types as T
 from fleet_signals.functions.columns import truncate_hour
 from fleet_signals.operators.cleaning import latest_per_key, nan_free
 from fleet_signals.params import SENSORS
+from fleet_signals.session import path_status
 from fleet_signals.sources.tables import SCHEMAS
 
 
 def delivery_stream(spark: SparkSession, path: str, table: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of a delivered table's Parquet files, with its declared schema. ``path`` is a
-    folder of delivered files, or a folder and a file-name pattern joined as ``folder/pattern``
-    when the folder holds other tables too."""
+    folder of delivered or part files, one file, or a folder and a file-name pattern joined as
+    ``folder/pattern`` when the folder holds other tables too."""
     reader = spark.readStream.schema(SCHEMAS[table])
     folder, _, pattern = path.rstrip("/").rpartition("/")
-    if any(ch in pattern for ch in "*?[") or pattern.endswith(".parquet"):
+    status = None if any(ch in pattern for ch in "*?[") else path_status(spark, path)
+    if status is None or not status.isDirectory():
         reader = reader.option("pathGlobFilter", pattern)
         path = folder
     if max_files_per_trigger:

@@ -59,10 +59,10 @@ def test_upsert_batches_resume_and_replay(spark, sf001, tmp_path):
     bounds = upserts.seq_ranges(tel, 5)
     store = str(tmp_path / "upsert")
     upserts.upsert_batches(spark, tel, bounds[:2], store)   # stopped after two batches
-    assert upserts.committed(spark, store) == {0, 1}
+    assert upserts.progress(spark, store) == (2, bounds[1][1])
     upserts.upsert_batches(spark, tel, bounds, store)       # restart applies the rest once
     upserts.upsert_batches(spark, tel, bounds, store)       # a rerun changes nothing
-    assert upserts.committed(spark, store) == {0, 1, 2, 3, 4}
+    assert upserts.progress(spark, store) == (5, bounds[-1][1])
     assert _sorted(upserts.stored_table(spark, store)) == _sorted(clean_telemetry(tel))
 
 
