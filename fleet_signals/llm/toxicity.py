@@ -108,14 +108,15 @@ def _joined(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def train(toxic: list[bytes], clean: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, float]:
     """(weight of each letter triple, bias) of the machine that tells toxic words from clean ones."""
     at, mark, size = vectors(*_joined(landmarks))
-    basis = np.zeros((64**3, len(landmarks)), np.float32)
-    basis[mark, at] = size
+    marks, place = np.unique(mark, return_inverse=True)
+    basis = np.zeros((len(marks), len(landmarks)))
+    basis[place, at] = size
+    among = basis.T @ basis
     word, triple, value = vectors(*_joined(toxic + clean))
-    kernel = np.zeros((len(toxic) + len(clean), len(landmarks)))
-    for k in range(len(landmarks)):
-        kernel[:, k] = np.bincount(word, value * basis[triple, k], len(kernel))
-    among = np.array([np.bincount(at, size * basis[mark, k], len(landmarks)) for k in range(len(landmarks))])
-    spread, axes = np.linalg.eigh((among + among.T) / 2)
+    shared = np.isin(triple, marks)
+    word, triple, value = word[shared], np.searchsorted(marks, triple[shared]), value[shared]
+    kernel = np.column_stack([np.bincount(word, value * column[triple], len(toxic) + len(clean)) for column in basis.T])
+    spread, axes = np.linalg.eigh(among)
     real = spread > 1e-6 * spread[-1]
     nystroem = axes[:, real] / np.sqrt(spread[real])
     x = np.column_stack([kernel @ nystroem, np.ones(len(kernel))])
@@ -130,7 +131,9 @@ def train(toxic: list[bytes], clean: list[bytes], landmarks: list[bytes]) -> tup
         if np.allclose(new, w, atol=1e-9):
             break
         w = new
-    return basis @ (nystroem @ w[:-1]), float(w[-1])
+    table = np.zeros(64**3)
+    table[marks] = basis @ (nystroem @ w[:-1])
+    return table, float(w[-1])
 
 
 def _worst(shared):
