@@ -36,10 +36,8 @@ def bits(next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     node[:, 256:] = next_bytes
     for width in (128, 64, 32, 16, 8, 4, 2, 1):
         node[:, width:2 * width] = node[:, 2 * width:4 * width:2] + node[:, 2 * width + 1:4 * width:2]
-    node[:, 0] = 0
-    zeros, ones = node[:, 0::2].copy(), node[:, 1::2].copy()
-    zeros[:, 0] = ones[:, 0] = 0
-    return zeros, ones
+    node[:, :2] = 0
+    return node[:, 0::2], node[:, 1::2]
 
 
 @dataclass(frozen=True)
@@ -119,12 +117,13 @@ def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.nd
     parent = [np.zeros(0, int)] + [place(d - 1, bare[at[d]] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, deepest + 1)]
 
     zeros, ones = bits(counts)
+    del counts
     one = np.full((n, 256), 0.5, np.float32)
     used = np.flatnonzero((zeros + ones).any(0))  # decisions that never came up stay at one half
     for k in range(0, len(used), 32):  # trees of different decisions are independent
         some = used[k:k + 32]
         one[:, some] = weighted(zeros[:, some], ones[:, some], at, parent)
-    del zeros, ones, counts
+    del zeros, ones
 
     cost = np.zeros((n, 512), np.float32)
     for width in (1, 2, 4, 8, 16, 32, 64, 128):
