@@ -11,8 +11,6 @@ Votes are few yes-or-no values, so the corpus reduces to a small table of counts
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
