@@ -16,6 +16,8 @@ import numpy as np
 
 #: Bytes of a document that are coded in one row of a block.
 SEGMENT = 512
+#: States whose tables are expanded at once while the model is built.
+BLOCK = 4096
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -116,19 +118,26 @@ def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.nd
     at = [np.flatnonzero(level == d) for d in range(deepest + 1)]
     parent = [np.zeros(0, int)] + [place(d - 1, bare[at[d]] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, deepest + 1)]
 
-    zeros, ones = bits(counts)
+    used = np.flatnonzero(np.add(*bits(counts.sum(0, keepdims=True)))[0])  # others stay at one half
+    zeros, ones = np.empty((n, len(used))), np.empty((n, len(used)))
+    blocks = [slice(k, k + BLOCK) for k in range(0, n, BLOCK)]
+    for rows in blocks:
+        zeros[rows], ones[rows] = (part[:, used] for part in bits(counts[rows]))
     del counts
     one = np.full((n, 256), 0.5, np.float32)
-    used = np.flatnonzero((zeros + ones).any(0))  # decisions that never came up stay at one half
-    for k in range(0, len(used), 32):  # trees of different decisions are independent
-        some = used[k:k + 32]
-        one[:, some] = weighted(zeros[:, some], ones[:, some], at, parent)
+    for k in range(0, len(used), 8):  # trees of different decisions are independent
+        one[:, used[k:k + 8]] = weighted(zeros[:, k:k + 8], ones[:, k:k + 8], at, parent)
     del zeros, ones
 
-    cost = np.zeros((n, 512), np.float32)
-    for width in (1, 2, 4, 8, 16, 32, 64, 128):
-        cost[:, 2 * width:4 * width:2] = cost[:, width:2 * width] + np.log10(1 - one[:, width:2 * width])
-        cost[:, 2 * width + 1:4 * width:2] = cost[:, width:2 * width] + np.log10(one[:, width:2 * width])
+    cost = np.empty((n, 256), np.float32)
+    for rows in blocks:
+        p = one[rows]
+        path = np.zeros((len(p), 512), np.float32)
+        for width in (1, 2, 4, 8, 16, 32, 64, 128):
+            path[:, 2 * width:4 * width:2] = path[:, width:2 * width] + np.log10(1 - p[:, width:2 * width])
+            path[:, 2 * width + 1:4 * width:2] = path[:, width:2 * width] + np.log10(p[:, width:2 * width])
+        cost[rows] = path[:, 256:]
+    del one
     step = np.zeros((n, 256), np.int32)
     for d in range(deepest + 1):
         if d:
@@ -140,4 +149,4 @@ def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.nd
     start = 0
     for _ in range(deepest):
         start = int(step[start, 0])
-    return Model(step.ravel(), cost[:, 256:].ravel(), start, deepest)
+    return Model(step.ravel(), cost.ravel(), start, deepest)
