@@ -56,7 +56,20 @@ def service_age_at_failure(spark: SparkSession, folder: str) -> DataFrame:
 def service_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per service event: vibration count and mean in the day before and the day after."""
     t = Tables(spark, folder)
-    return events.service_effect(t.maint, cleaning.clean_telemetry(t.telemetry))
+    vibration = t.telemetry.select("machineID", "datetime", "vibration", "ingest_seq")
+    return events.service_effect(t.maint, cleaning.clean_telemetry(vibration))
+
+
+def component_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per component: the share still running so many hours after a service."""
+    t = Tables(spark, folder)
+    return events.survival(t.maint, t.failures, t.telemetry)
+
+
+def failure_precursor_errors(spark: SparkSession, folder: str, window_hours: int = 48) -> DataFrame:
+    """Error codes that precede a component's failures more often than they precede any hour."""
+    t = Tables(spark, folder)
+    return events.precursor_errors(t.failures, t.error_log, t.telemetry, window_hours)
 
 
 def pre_failure_sensor_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,7 +190,7 @@ def label_horizon_sweep(spark: SparkSession, folder: str, horizons=(8, 24, 64, 7
                         ) -> DataFrame:
     """Complete and positive labels for several horizons, from one ordered pass."""
     t = Tables(spark, folder)
-    df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures), 0,
+    df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures, sensors=()), 0,
                              max(horizons), P.chunk_rows)
     df = df.withColumn("_fail_total", ft.running_count("is_failure"))
     ahead = [(ft.failures_ahead(h) > 0).cast("int").alias(f"_a{h}") for h in horizons]
@@ -198,7 +211,7 @@ def label_horizon_sweep(spark: SparkSession, folder: str, horizons=(8, 24, 64, 7
 def label_balance_by_machine(spark: SparkSession, folder: str, horizon: int = 64) -> DataFrame:
     """Per machine: readings, complete labels, positive labels and failure readings."""
     t = Tables(spark, folder)
-    df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures), 0, horizon,
+    df = ft.ordered_readings(ft.flagged_readings(t.telemetry, failures=t.failures, sensors=()), 0, horizon,
                              P.chunk_rows)
     df = ft.add_failure_label(df, horizon).where(~F.col(HALO))
     return df.groupBy("machineID").agg(
@@ -468,3 +481,43 @@ SELECT run_id, split, epoch, min(machineID) AS machineID, count(*) AS n_points,
        min(CASE WHEN isfinite(loss) THEN loss END) AS min_loss, max(step) AS last_step
 FROM k GROUP BY run_id, split, epoch
 """
+
+COMPONENT_SURVIVAL_SQL = f"""
+WITH e AS (
+  SELECT machineID, component, datetime, max(service) AS service, max(failed) AS failed
+  FROM (SELECT machineID, datetime, {normalized_sql('comp')} AS component, 1 AS service, 0 AS failed FROM maint
+        UNION ALL
+        SELECT machineID, datetime, {normalized_sql('failure')}, 0, 1 FROM failures) u
+  WHERE component IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, lead(datetime) OVER w AS ended, lead(failed) OVER w AS broke
+      FROM e WINDOW w AS (PARTITION BY machineID, component ORDER BY datetime)),
+t AS (SELECT machineID, max(datetime) AS seen FROM telemetry GROUP BY machineID),
+l AS (SELECT component, coalesce(broke, 0) AS broke,
+             (epoch_us(coalesce(ended, seen)) - epoch_us(datetime)) // 3600000000 AS age_hours
+      FROM n LEFT JOIN t USING (machineID)
+      WHERE service = 1 AND (ended IS NOT NULL OR seen > datetime)),
+a AS (SELECT component, age_hours, count(*) AS lives, sum(broke) AS n_failed FROM l GROUP BY ALL),
+r AS (SELECT *, sum(lives) OVER (PARTITION BY component ORDER BY age_hours DESC) AS n_at_risk FROM a)
+SELECT component, age_hours, n_at_risk, n_failed,
+       product(1 - n_failed / n_at_risk) OVER (PARTITION BY component ORDER BY age_hours) AS survival
+FROM r WHERE n_failed > 0
+"""
+
+FAILURE_PRECURSOR_ERRORS_SQL = f"""
+WITH f AS (SELECT DISTINCT machineID, datetime, {normalized_sql('failure')} AS component
+           FROM failures WHERE failure IS NOT NULL),
+e AS (SELECT DISTINCT machineID, datetime, {normalized_sql('errorID')} AS error_code
+      FROM error_log WHERE errorID IS NOT NULL),
+h AS (SELECT DISTINCT machineID, date_trunc('hour', datetime) AS hour FROM telemetry),
+p AS (SELECT component, error_code, count(*) AS n_preceded
+      FROM (SELECT DISTINCT f.*, e.error_code FROM f JOIN e ON e.machineID = f.machineID
+            AND e.datetime >= f.datetime - INTERVAL 48 HOURS AND e.datetime < f.datetime) x GROUP BY ALL),
+b AS (SELECT error_code, count(*) / (SELECT count(*) FROM h) AS baseline_share
+      FROM (SELECT DISTINCT h.*, e.error_code FROM h JOIN e ON e.machineID = h.machineID
+            AND e.datetime >= h.hour - INTERVAL 48 HOURS AND e.datetime < h.hour) y GROUP BY ALL),
+s AS (SELECT component, error_code, n_failures, n_preceded, n_preceded / n_failures AS share,
+             coalesce(baseline_share, 0) AS baseline_share
+      FROM p JOIN (SELECT component, count(*) AS n_failures FROM f GROUP BY ALL) c USING (component)
+      LEFT JOIN b USING (error_code))
+SELECT *, share / nullif(baseline_share, 0) AS lift FROM s WHERE share > baseline_share
+"""

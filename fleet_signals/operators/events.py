@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleet_signals.functions.columns import hours_between, normalize_code, truncate_hour
+from fleet_signals.functions.columns import (
+    MICROS_PER_HOUR, hours_between, micros_between, normalize_code, truncate_hour)
 from fleet_signals.operators.ordering import running_max_before
 
 
@@ -150,3 +151,60 @@ def service_intervals(events: DataFrame) -> DataFrame:
     quantiles = [F.percentile("h", q / 100).alias(f"p{q}_hours") for q in (10, 25, 50, 75, 90)]
     return gaps.groupBy("component").agg(F.count("*").alias("n_intervals"), F.min("h").alias("min_hours"),
                                          F.avg("h").alias("mean_hours"), F.max("h").alias("max_hours"), *quantiles)
+
+
+def survival(maint: DataFrame, failures: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per component and age in hours at which a life failed: lives that reached this age, those
+    that failed at it, and the share that survives it (Kaplan-Meier).
+
+    A life runs from a service to the next service or failure of the machine's component. It failed
+    if that is a failure, else it was only seen up to there, or up to the machine's last reading.
+    """
+    service, failure = (normalized_events(log, code).withColumns(
+        {"service": F.lit(1 - failed), "failed": F.lit(failed)})
+        for log, code, failed in ((maint, "comp", 0), (failures, "failure", 1)))
+    times = service.unionByName(failure).groupBy("machineID", "component", "datetime").agg(
+        F.max("service").alias("service"), F.max("failed").alias("failed"))
+    own = Window.partitionBy("machineID", "component").orderBy("datetime")
+    lives = times.select("machineID", "component", "datetime", "service", F.lead("datetime").over(own).alias("ended"),
+                         F.coalesce(F.lead("failed").over(own), F.lit(0)).alias("failed")).where("service = 1")
+    seen = readings.groupBy("machineID").agg(F.max("datetime").alias("seen"))
+    lives = lives.join(seen, "machineID", "left").where("ended IS NOT NULL OR seen > datetime")
+    age = F.floor(micros_between("datetime", F.coalesce("ended", "seen")) / MICROS_PER_HOUR)
+    ages = lives.groupBy("component", age.alias("age_hours")).agg(
+        F.count("*").alias("lives"), F.sum("failed").alias("n_failed"))
+    at_least = Window.partitionBy("component").orderBy(F.desc("age_hours"))
+    ages = ages.withColumn("n_at_risk", F.sum("lives").over(at_least)).where("n_failed > 0")
+    up_to = Window.partitionBy("component").orderBy("age_hours")
+    return ages.select("component", "age_hours", "n_at_risk", "n_failed",
+                       F.product(1 - F.col("n_failed") / F.col("n_at_risk")).over(up_to).alias("survival"))
+
+
+def precursor_errors(failures: DataFrame, errors: DataFrame, readings: DataFrame,
+                     window_hours: int = 48) -> DataFrame:
+    """Per component and error code: the share of failures with such an error in the hours before,
+    where it exceeds the share of all machine-hours with one before them, and their ratio.
+
+    Each error is put to the few hours that it precedes, so no machine's errors meet all its hours.
+    """
+    fe = normalized_events(failures, "failure")
+    ee = normalized_events(errors, "errorID").select(
+        "machineID", F.col("datetime").alias("etime"), F.col("component").alias("error_code"))
+    span = F.expr(f"INTERVAL {window_hours} HOURS")
+    before = (F.col("etime") >= F.col("datetime") - span) & (F.col("etime") < F.col("datetime"))
+    preceded = (events_in_range(fe, ee, window_hours, 0, event_time="etime").where(before)
+                .select("machineID", "datetime", "component", "error_code").distinct()
+                .groupBy("component", "error_code").agg(F.count("*").alias("n_preceded")))
+
+    hours = readings.select("machineID", truncate_hour("datetime").alias("hour")).distinct()
+    first = truncate_hour("etime") + F.expr("INTERVAL 1 HOUR")
+    after = ee.select("machineID", "error_code", F.explode(F.sequence(
+        first, truncate_hour(F.col("etime") + span), F.expr("INTERVAL 1 HOUR"))).alias("hour")).distinct()
+    usual = after.join(hours, ["machineID", "hour"], "left_semi").groupBy("error_code").agg(F.count("*").alias("n_hours"))
+    share = F.col("n_preceded") / F.col("n_failures")
+    usual_share = F.coalesce(F.col("n_hours") / hours.agg(F.count("*")).scalar(), F.lit(0.0))
+    out = (preceded.join(fe.groupBy("component").agg(F.count("*").alias("n_failures")), "component")
+           .join(usual, "error_code", "left")
+           .select("component", "error_code", "n_failures", "n_preceded", share.alias("share"),
+                   usual_share.alias("baseline_share")).where("share > baseline_share"))
+    return out.withColumn("lift", F.expr("share / nullif(baseline_share, 0)"))

@@ -28,15 +28,16 @@ FLAGS = ("is_service", "is_error", "is_failure")
 
 def flagged_readings(tel: DataFrame, maint: DataFrame | None = None,
                      errors: DataFrame | None = None,
-                     failures: DataFrame | None = None) -> DataFrame:
+                     failures: DataFrame | None = None,
+                     sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Clean readings (latest ingest_seq per machine and time, NaN as NULL) with 0/1 flags for
-    service, error and failure events at exactly the reading's machine and time.
+    service, error and failure events at exactly the reading's machine and time. Only the named
+    ``sensors`` are read and shuffled.
 
     Readings and events are unioned and shuffled once by (machine, day); one aggregation per
     (machine, time) then both de-duplicates the readings and sets the flags, so events need no
     join against the large table. Events at times without a reading disappear with their group.
     """
-    sensors = list(SENSORS)
     read = tel.select(
         "machineID", "datetime",
         F.struct(F.col("ingest_seq"), *[nan_to_null(s).alias(s) for s in sensors]).alias("_r"),

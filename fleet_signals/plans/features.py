@@ -31,8 +31,8 @@ def rolling_sensor_stats(tel: DataFrame, params: Params = Params()) -> DataFrame
 
 
 def time_since_service(tel: DataFrame, maint: DataFrame, params: Params = Params()) -> DataFrame:
-    df = ft.ordered_readings(ft.flagged_readings(tel, maint=maint), 0, 0, params.chunk_rows,
-                             materialize=True)
+    df = ft.ordered_readings(ft.flagged_readings(tel, maint=maint, sensors=()), 0, 0,
+                             params.chunk_rows, materialize=True)
     df = ft.add_last_service(df).where(~F.col(HALO))
     return df.select(*KEY_COLS, "last_service", "maint_delta")
 
@@ -45,8 +45,8 @@ def forward_fill_readings(tel: DataFrame, params: Params = Params()) -> DataFram
 
 
 def rolling_error_counts(tel: DataFrame, errors: DataFrame, params: Params = Params()) -> DataFrame:
-    df = ft.ordered_readings(ft.flagged_readings(tel, errors=errors), max(ERROR_WINDOWS) - 1, 0,
-                             params.chunk_rows)
+    df = ft.ordered_readings(ft.flagged_readings(tel, errors=errors, sensors=()),
+                             max(ERROR_WINDOWS) - 1, 0, params.chunk_rows)
     df = ft.add_error_counts(df).where(~F.col(HALO))
     return df.select(*KEY_COLS, *[f"error_sum_{k}hrs" for k in ERROR_WINDOWS])
 
@@ -54,8 +54,8 @@ def rolling_error_counts(tel: DataFrame, errors: DataFrame, params: Params = Par
 def lookahead_vibration(tel: DataFrame, h: int | None = None,
                         params: Params = Params()) -> DataFrame:
     h = params.horizon if h is None else h
-    df = ft.ordered_readings(ft.flagged_readings(tel), 0, h, params.chunk_rows,
-                             materialize=True)
+    df = ft.ordered_readings(ft.flagged_readings(tel, sensors=["vibration"]), 0, h,
+                             params.chunk_rows, materialize=True)
     df = ft.add_filled_sensors(df, ["vibration"], suffix="_filled")
     df = ft.add_lookahead(df, "vibration_filled", h).where(~F.col(HALO))
     return df.select(*KEY_COLS, "lstm_mean", "lstm_std")
@@ -64,8 +64,8 @@ def lookahead_vibration(tel: DataFrame, h: int | None = None,
 def failure_labels(tel: DataFrame, failures: DataFrame, horizon: int | None = None,
                    params: Params = Params()) -> DataFrame:
     horizon = params.label_horizon if horizon is None else horizon
-    df = ft.ordered_readings(ft.flagged_readings(tel, failures=failures), 0, horizon,
-                             params.chunk_rows)
+    df = ft.ordered_readings(ft.flagged_readings(tel, failures=failures, sensors=()), 0,
+                             horizon, params.chunk_rows)
     df = ft.add_failure_label(df, horizon).where(~F.col(HALO))
     return df.select(*KEY_COLS, "failure", "label_complete")
 
