@@ -11,9 +11,8 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from fleet_signals.jobs.cleaning import write_table
 from fleet_signals.jobs.sequences import sequence_windows, training_sequences
@@ -119,29 +118,45 @@ def failure_risk_watchlist(spark: SparkSession, folder: str, k: int = 20) -> Dat
                       "probability")
 
 
+def _states(spark: SparkSession, store: str) -> DataFrame:
+    """All stored forecaster states; none before the first epoch is stored."""
+    schema = fc.MODEL_SCHEMA + ", data STRING, trained_at TIMESTAMP"
+    if path_status(spark, store) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(store)
+
+
+def _sample_prints(samples: DataFrame) -> DataFrame:
+    """``data`` per machine: changes when its samples do (values are taken to three decimals, so
+    the order of additions never matters)."""
+    values = F.transform(F.concat("x", "y"), lambda v: F.round(v, 3))
+    code = F.xxhash64("split", "hour", values).cast("decimal(38,0)")
+    return samples.groupBy("machineID").agg(F.sum(code).cast("string").alias("data"))
+
+
 def _train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
     """Train every machine's forecaster epoch by epoch into a store partitioned by epoch and
     return the states after the last epoch. A stopped run resumes where it stopped: machines
     already stored for an epoch are skipped, the others continue from their stored state
-    (weights and optimizer moments) of the epoch before."""
-    store = model_home(spark, folder) + "/forecaster_epochs"
+    (weights and optimizer moments) of the epoch before. A state counts only for the samples it
+    was trained on, so a machine with new readings is trained again."""
+    store = model_home(spark, folder) + "/forecaster_states"
     samples, scalers = training_sequences(spark, folder)
     samples = write_table(spark, samples, "forecaster_samples")
     scalers = write_table(spark, scalers, "forecaster_scalers")
+    prints = write_table(spark, _sample_prints(samples), "forecaster_prints")
+
+    def current(epoch: int) -> DataFrame:
+        stored = _states(spark, store).where(F.col("epoch") == epoch)
+        return stored.join(prints, ["machineID", "data"], "left_semi")
+
     for epoch in range(P.epochs):
-        todo = samples
-        previous = None
-        try:
-            stored = spark.read.parquet(store)
-            done = stored.where(F.col("epoch") == epoch).select("machineID")
-            todo = samples.join(done, "machineID", "left_anti")
-            if epoch > 0:
-                previous = stored.where(F.col("epoch") == epoch - 1)
-        except AnalysisException:
-            pass
-        (fc.train_epoch(todo, scalers, previous, epoch, P)
+        todo = samples.join(current(epoch).select("machineID"), "machineID", "left_anti")
+        previous = current(epoch - 1).drop("data", "trained_at") if epoch else None
+        (fc.train_epoch(todo, scalers, previous, epoch, P).join(prints, "machineID")
+         .withColumn("trained_at", F.current_timestamp())
          .write.mode("append").partitionBy("epoch").parquet(store))
-    return spark.read.parquet(store).where(F.col("epoch") == P.epochs - 1)
+    return current(P.epochs - 1).drop("data", "trained_at")
 
 
 def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,15 +169,14 @@ def train_forecasters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_forecasters(spark: SparkSession, folder: str) -> DataFrame:
-    """The saved per-machine forecaster table, trained first when none is saved yet."""
-    try:
-        stored = spark.read.parquet(model_home(spark, folder) + "/forecaster_epochs")
-        final = stored.where(F.col("epoch") == P.epochs - 1)
-        if final.limit(1).count():
-            return fc.model_table(final)
-    except AnalysisException:
-        pass
-    return fc.model_table(_train_forecasters(spark, folder))
+    """Each machine's forecaster as last saved; all are trained first when none is saved yet."""
+    stored = _states(spark, model_home(spark, folder) + "/forecaster_states")
+    final = stored.where(F.col("epoch") == P.epochs - 1)
+    if final.isEmpty():
+        return fc.model_table(_train_forecasters(spark, folder))
+    newest = Window.partitionBy("machineID").orderBy(F.desc("trained_at"))
+    final = final.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
+    return fc.model_table(final.drop("_age", "data", "trained_at"))
 
 
 def forecast_vibration(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,13 +184,19 @@ def forecast_vibration(spark: SparkSession, folder: str) -> DataFrame:
     return fc.forecast(sequence_windows(spark, folder), load_forecasters(spark, folder))
 
 
+def _forecast_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """Feature rows at the last input hour of a forecast, with its summary in place of the real
+    future vibration; and the machine models."""
+    feats, cats = _features(spark, folder)
+    forecasts = write_table(spark, forecast_vibration(spark, folder), "forecasts")
+    return ev.attach_forecast(feats, ev.summarize_forecasts(forecasts)), cats
+
+
 def score_fleet(spark: SparkSession, folder: str) -> DataFrame:
     """Features with the look-ahead columns replaced by forecast summaries, scored by the
     saved classifier; the scored rows are written and the accuracy logged."""
     model, _ = load_classifier(spark, folder)
-    feats, _ = _features(spark, folder)
-    forecasts = write_table(spark, forecast_vibration(spark, folder), "forecasts")
-    rows = ev.attach_forecast(feats, ev.summarize_forecasts(forecasts))
+    rows, _ = _forecast_rows(spark, folder)
     scored = clf.score(model, rows).select("machineID", "datetime", "failure", "probability",
                                            "prediction")
     stored = write_table(spark, scored, "scored_fleet")
@@ -186,6 +206,44 @@ def score_fleet(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
+def forecast_scoring_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, positives, accuracy and AUC of ``score_fleet`` for each machine and, with machineID
+    NULL, for the fleet."""
+    return ev.accuracy_with_total(score_fleet(spark, folder), "machineID", "failure")
+
+
+def train_on_forecasts(spark: SparkSession, folder: str, rounds: int = ROUNDS,
+                       heldout: Column | None = None) -> DataFrame:
+    """Fit the classifier on what is known when it is used, forecasts instead of the real future
+    vibration, and report its quality on machines it never saw.
+
+    ``heldout`` says which rows' machines are kept from training, by default those whose id is
+    divisible by 5. The boosting round is chosen on a tenth of the training rows. The model is
+    saved as ``classifier_on_forecasts``. If training rows lack a class, every probability is
+    their share of failures.
+    """
+    rows, cats = _forecast_rows(spark, folder)
+    held = F.col("machineID") % 5 == 0 if heldout is None else heldout
+    part = F.when(held, "heldout").otherwise("train").alias("part")
+    rows = write_table(spark, rows.where("label_complete").select("*", part), "forecast_rows")
+    train = rows.where("part = 'train'")
+    share, classes = train.agg(F.avg("failure"), F.countDistinct("failure")).first()
+    if classes == 2:
+        cols = feature_columns(cats)
+        split = train.withColumn("split", clf.random_split(train, P.seed, P.train_share))
+        _, _, best = _fit_best(split.where("split = 'train'"), split.where("split = 'valid'"), cols, rounds)
+        model = clf.fit(train, cols, best, P.boosting_rate, P.tree_depth, P.seed)
+        clf.save(model, model_home(spark, folder) + "/classifier_on_forecasts",
+                 {"rounds": best, "rounds_tried": rounds, "features": cols, "categories": cats})
+        log.info("classifier on forecasts saved with %d rounds", best)
+        scored = clf.score(model, rows)
+    else:
+        scored = rows.withColumn("probability", F.lit(float(share or 0.0))).withColumn(
+            "prediction", (F.col("probability") > 0.5).cast("int"))
+    machines = rows.groupBy("part").agg(F.countDistinct("machineID").alias("n_machines"))
+    return machines.join(clf.quality(scored, "part"), "part")
+
+
 def forecast_feature_ablation(spark: SparkSession, folder: str, train_machines=None,
                               test_machines=None, rounds: int = ROUNDS) -> DataFrame:
     """ROC curves of classifiers with and without the forecast features, trained on one set
@@ -208,8 +266,6 @@ def forecast_feature_ablation(spark: SparkSession, folder: str, train_machines=N
     return curves[0].unionByName(curves[1])
 
 
-
-
 def random_split_rows(spark: SparkSession, folder: str, seed: int = P.seed,
                       train_share: float = P.train_share) -> DataFrame:
     """Each clean reading with its seeded 'train' or 'valid' part."""

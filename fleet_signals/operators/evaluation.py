@@ -119,6 +119,19 @@ def auc(scored: DataFrame, score: str = "score", label: str = "label",
         F.col("_num") / (F.col("n_pos") * F.col("n_neg"))).alias("auc"))
 
 
+def accuracy_with_total(scored: DataFrame, by: str, label: str) -> DataFrame:
+    """n_rows, n_positive, n_correct, accuracy and auc for each ``by`` (never NULL in ``scored``) and,
+    with ``by`` NULL, over all rows. ``scored`` has ``probability`` and ``prediction``."""
+    counts = [F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col(label) == 1, 1)).alias("n_positive"),
+              F.count(F.when(F.col("prediction") == F.col(label), 1)).alias("n_correct")]
+    everything = F.lit(None).cast(scored.schema[by].dataType).alias(by)
+    rows = scored.groupBy(by).agg(*counts).union(scored.agg(*counts).select(everything, "*"))
+    areas = auc(scored, "probability", label, [by]).select(by, "auc").union(
+        auc(scored, "probability", label).select(everything, "auc"))
+    return join_null_safe(rows, areas, [by], "left").select(
+        by, "n_rows", "n_positive", "n_correct", _rate("n_correct", "n_rows").alias("accuracy"), "auc")
+
+
 def squared_errors(forecast: str = "forecast", target: str = "y") -> Column:
     """Array of squared differences between forecast and target, step by step."""
     return F.zip_with(F.col(forecast), F.col(target), lambda a, b: (a - b) * (a - b))
