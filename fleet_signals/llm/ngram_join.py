@@ -162,9 +162,13 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     classes = materialize(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("head")), "classes")
 
     heads = classes.select(F.col("head").alias("doc_id"))
-    parts = signed.select("doc_id", "parts").join(heads, "doc_id", "left_semi").select("doc_id", F.explode("parts").alias("part"))
+    copies = signed.select("doc_id", *key).join(classes, key).where("doc_id <> head").select("doc_id").distinct()
+    copies = materialize(copies.join(heads, "doc_id", "left_anti"), "copies")
+    first = text.join_ids(signed.where("doc_id IS NOT NULL").select("doc_id", "parts"), copies, "left_anti")
+    parts = first.select("doc_id", F.explode("parts").alias("part"))
     hubs = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = materialize(parts.join(hubs.drop("n"), "part").where("doc_id <> hub").select("doc_id", "hub").distinct(), "pairs")
+    hubs = materialize(hubs.drop("n"), "hubs")
+    pairs = materialize(parts.join(hubs, "part").where("doc_id <> hub").select("doc_id", "hub").distinct(), "pairs")
 
     sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum(F.when(F.col("n") <= GROUP, F.col("n") + 1))).first()[0] or 0
