@@ -143,7 +143,7 @@ def _links(percent: int):
 
 
 def _found(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    grouped = members.join(sets, "doc_id").groupBy("shelf", "chunk")
+    grouped = text.join_ids(sets, materialize(members, "searched"), "inner").groupBy("shelf", "chunk")
     return grouped.applyInArrow(_links(percent), "a long, b long")
 
 
@@ -155,17 +155,18 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     rows of one component; a row without an id keeps its count and gets a null component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = materialize(docs.mapInArrow(
-        _signatures(words, percent),
-        "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>"), "signatures")
+    signatures = lambda rows: rows.mapInArrow(
+        _signatures(words, percent), "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>")
+    signed = materialize(signatures(docs).drop("parts"), "signatures")
     key = ["key_a", "key_b", "n_shingles"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("head")), "classes")
 
     heads = classes.select(F.col("head").alias("doc_id"))
     copies = signed.select("doc_id", *key).join(classes, key).where("doc_id <> head").select("doc_id").distinct()
     copies = materialize(copies.join(heads, "doc_id", "left_anti"), "copies")
-    first = text.join_ids(signed.where("doc_id IS NOT NULL").select("doc_id", "parts"), copies, "left_anti")
-    parts = first.select("doc_id", F.explode("parts").alias("part"))
+    first = text.join_ids(docs.where("doc_id IS NOT NULL"), copies, "left_anti")
+    # Parts take as much room as the texts, so they are computed twice rather than stored.
+    parts = signatures(first).select("doc_id", F.explode("parts").alias("part"))
     hubs = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     hubs = materialize(hubs.drop("n"), "hubs")
     pairs = materialize(parts.join(hubs, "part").where("doc_id <> hub").select("doc_id", "hub").distinct(), "pairs")
@@ -182,7 +183,6 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
 
     involved = materialize(members.select("doc_id").distinct(), "involved")
     sets = text.join_ids(docs, involved, "left_semi").mapInArrow(_sets(words), "doc_id long, codes array<long>")
-    sets = materialize(sets, "sets")
 
     asks = F.lit(True).alias("asks")
     links = materialize(_found(members.select("doc_id", "shelf", "chunk", asks).distinct(), sets, percent), "links")
@@ -199,4 +199,4 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     found = classes.join(joined.withColumnRenamed("node", "head"), "head", "left")
     found = found.select(*key, F.coalesce("component", "head").alias("component_id"))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return signed.drop("parts").join(found, key, "left").select("doc_id", "n_shingles", own.alias("component_id"))
+    return signed.join(found, key, "left").select("doc_id", "n_shingles", own.alias("component_id"))
