@@ -1,24 +1,24 @@
-"""Context-tree weighting over bytes: a fixed model from context counts, and fast coding with it.
+"""Context-tree weighting over bytes: the probability of a byte after others, from counts.
 
 A byte is eight binary decisions, each with a context tree of its own over the preceding bytes.
 Every node of such a tree has a Krichevsky-Trofimov estimate; the weighted probability of a node
 is the mean of its own estimate and the product of its children's. With the counts fixed, each
-context has a fixed distribution of the next byte, so the trees become one automaton: a state for
-each context, and for each next byte its code length and the next state.
+context has a fixed distribution of the next byte. A context that was never seen has that of the
+longest part of it, up to its last byte, that was.
+
+A *code* is a number whose lowest byte is the next byte and whose other bytes are its context,
+the latest one lowest. A *key* has the number of a decision, 1 to 255, in place of the next byte.
+Only decisions that occur are stored. Trees grow from their leaves to the root (``climb``) and get
+their probabilities from the root to the leaves (``descend``), so parts below some depth can be
+computed apart from each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-#: Bytes of a document that are coded in one row of a block.
-SEGMENT = 512
-#: States whose tables are expanded at once while the model is built.
-BLOCK = 4096
-
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
     """Natural logarithm of the gamma function for positive numbers (Stirling's series from 8 on)."""
@@ -29,124 +29,96 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of any order of these bits."""
-    return np.where(zeros + ones > 0, log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi), 0)
+    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+
+
+def shorter(code: np.ndarray, depth: int) -> np.ndarray:
+    """The codes or keys with the latest ``depth`` bytes of their contexts."""
+    return code & np.uint64((1 << 8 * (depth + 1)) - 1)
+
+
+def decision(code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the decision on bit ``k`` of the next byte, and that bit."""
+    byte = code & np.uint64(255)
+    return code - byte | (byte | np.uint64(256)) >> np.uint64(8 - k), byte >> np.uint64(7 - k) & np.uint64(1)
+
+
+@dataclass(frozen=True)
+class Counts:
+    """Bits seen at each key of one depth, and the log probability of them that the longer contexts give."""
 
+    key: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    split: np.ndarray | None = None
 
-def bits(next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of 0 and 1 at the 256 nodes of the decisions (node 0 is unused) from those of bytes."""
-    node = np.zeros((len(next_bytes), 512))
-    node[:, 256:] = next_bytes
-    for width in (128, 64, 32, 16, 8, 4, 2, 1):
-        node[:, width:2 * width] = node[:, 2 * width:4 * width:2] + node[:, 2 * width + 1:4 * width:2]
-    node[:, :2] = 0
-    return node[:, 0::2], node[:, 1::2]
+    def summed(self, key: np.ndarray, split: np.ndarray | None) -> Counts:
+        """These counts with the new keys, equal ones as one."""
+        found, row = np.unique(key, return_inverse=True)
+        total = lambda x: np.bincount(row, x, len(found)).astype(float)
+        return Counts(found, total(self.zeros), total(self.ones), None if split is None else total(split))
 
 
 @dataclass(frozen=True)
-class Model:
-    """step[state * 256 + byte]: next state; cost likewise: log10 probability of the byte."""
-
-    step: np.ndarray
-    cost: np.ndarray
-    start: int
-    depth: int
-
-    def score(self, texts: Sequence[bytes]) -> np.ndarray:
-        """log10 probability of each text, all of its bytes coded in order."""
-        size = np.array([len(t) for t in texts])
-        pad = bytes(self.depth)
-        data = np.frombuffer(pad + pad.join(texts) + bytes(SEGMENT), np.uint8)
-        begin = self.depth + np.concatenate([[0], np.cumsum(size[:-1] + self.depth)])
-        rows = -(-size // SEGMENT)
-        owner = np.repeat(np.arange(len(texts)), rows)
-        part = np.arange(len(owner)) - np.repeat(np.cumsum(rows) - rows, rows)
-        at, left = begin[owner] + part * SEGMENT, size[owner] - part * SEGMENT
-        order = np.argsort(-left, kind="stable")
-        at, left, owner = at[order], left[order], owner[order]
-        state, total = np.full(len(at), self.start), np.zeros(len(at))
-        for k in range(-self.depth, SEGMENT):
-            live = len(at) if k < 0 else int(np.searchsorted(-left, -k))
-            if not live:
-                break
-            cell = state[:live] * 256 + data[at[:live] + k]
-            if k >= 0:
-                total[:live] += self.cost[cell]
-            state[:live] = self.step[cell]
-        return np.bincount(owner, total, len(texts))
-
-
-def weighted(zeros: np.ndarray, ones: np.ndarray, at: list[np.ndarray], parent: list[np.ndarray]) -> np.ndarray:
-    """Probability of a 1 at each state (row) for each decision (column).
-
-    ``at`` lists the states of each depth, ``parent`` the states without their first byte.
-    """
-    n, deepest = len(zeros), len(at) - 1
-    own, split = log_kt(zeros, ones), np.zeros(zeros.shape)
-    mixed, rest0, rest1, has = own.copy(), zeros.copy(), ones.copy(), np.zeros(n, bool)
-    for d in range(deepest, -1, -1):
-        s = at[d][has[at[d]]]
-        split[s] += log_kt(np.maximum(rest0[s], 0), np.maximum(rest1[s], 0))  # contexts not given
-        mixed[s] = np.logaddexp(own[s], split[s]) - np.log(2)
-        if d:
-            for total, part in ((split, mixed[at[d]]), (rest0, -zeros[at[d]]), (rest1, -ones[at[d]])):
-                np.add.at(total, parent[d], part)
-            has[parent[d]] = True
-
-    share = np.where(has[:, None], 1 / (1 + np.exp(np.clip(split - own, -700, 700))), 1)
-    estimate = (ones + 0.5) / (zeros + ones + 1)
-    sure, left = np.zeros(estimate.shape), np.ones(estimate.shape)
-    for d in range(1, deepest + 1):
-        s, p = at[d], parent[d]
-        sure[s] = sure[p] + left[p] * share[p] * estimate[p]
-        left[s] = left[p] * (1 - share[p])
-    return np.clip(sure + left * estimate, 1e-7, 1 - 1e-7)
-
-
-def build(depth: np.ndarray, context: np.ndarray, byte: np.ndarray, count: np.ndarray, deepest: int) -> Model:
-    """The model of the counts of ``byte`` after ``context``.
-
-    A context is a number whose lowest byte is the latest of ``depth`` ones. If a context is given,
-    so must be what remains of it without its first byte and without its last.
-    """
-    key = (depth.astype(np.uint64) << np.uint64(56)) | context.astype(np.uint64)
-    states, row = np.unique(np.append(key, np.uint64(0)), return_inverse=True)
-    n = len(states)
-    counts = np.bincount(row[:-1] * 256 + byte, count, n * 256).reshape(n, 256)
-    level = (states >> np.uint64(56)).astype(int)
-    bare = states & np.uint64((1 << 56) - 1)
-    place = lambda d, c: np.searchsorted(states, (np.uint64(d) << np.uint64(56)) | c)
-    at = [np.flatnonzero(level == d) for d in range(deepest + 1)]
-    parent = [np.zeros(0, int)] + [place(d - 1, bare[at[d]] & np.uint64((1 << 8 * (d - 1)) - 1)) for d in range(1, deepest + 1)]
-
-    used = np.flatnonzero(np.add(*bits(counts.sum(0, keepdims=True)))[0])  # others stay at one half
-    zeros, ones = np.empty((n, len(used))), np.empty((n, len(used)))
-    blocks = [slice(k, k + BLOCK) for k in range(0, n, BLOCK)]
-    for rows in blocks:
-        zeros[rows], ones[rows] = (part[:, used] for part in bits(counts[rows]))
-    del counts
-    one = np.full((n, 256), 0.5, np.float32)
-    for k in range(0, len(used), 8):  # trees of different decisions are independent
-        one[:, used[k:k + 8]] = weighted(zeros[:, k:k + 8], ones[:, k:k + 8], at, parent)
-    del zeros, ones
-
-    cost = np.empty((n, 256), np.float32)
-    for rows in blocks:
-        p = one[rows]
-        path = np.zeros((len(p), 512), np.float32)
-        for width in (1, 2, 4, 8, 16, 32, 64, 128):
-            path[:, 2 * width:4 * width:2] = path[:, width:2 * width] + np.log10(1 - p[:, width:2 * width])
-            path[:, 2 * width + 1:4 * width:2] = path[:, width:2 * width] + np.log10(p[:, width:2 * width])
-        cost[rows] = path[:, 256:]
-    del one
-    step = np.zeros((n, 256), np.int32)
-    for d in range(deepest + 1):
-        if d:
-            step[at[d]] = step[parent[d]]
-        if d < deepest:
-            longer = at[d + 1]
-            before = place(d, bare[longer] >> np.uint64(8))
-            step[before, (bare[longer] & np.uint64(255)).astype(int)] = longer
-    start = 0
-    for _ in range(deepest):
-        start = int(step[start, 0])
-    return Model(step.ravel(), cost.ravel(), start, deepest)
+class Level:
+    """Of each key of one depth: the probability of a 1 if no longer context was seen; else the part
+    of it that is settled so far and the weight left for longer contexts."""
+
+    key: np.ndarray
+    stop: np.ndarray
+    settled: np.ndarray
+    left: np.ndarray
+
+
+def leaves(code: np.ndarray, count: np.ndarray) -> Counts:
+    """The deepest level of the trees from how often each code occurs."""
+    keys, bits = map(np.concatenate, zip(*[decision(code, k) for k in range(8)], strict=True))
+    count = np.tile(count.astype(float), 8)
+    return Counts(keys, np.where(bits == 0, count, 0), np.where(bits == 1, count, 0)).summed(keys, None)
+
+
+def climb(counts: Counts, deepest: int, last: int) -> tuple[list[Counts], Counts]:
+    """The levels from ``deepest`` up to ``last``, and what they add to the one above."""
+    levels = []
+    for depth in range(deepest, last - 1, -1):
+        levels.append(counts)
+        own = log_kt(counts.zeros, counts.ones)
+        mixed = own if counts.split is None else np.logaddexp(own, counts.split) - np.log(2)
+        counts = counts.summed(shorter(counts.key, depth - 1), mixed)
+    return levels, counts
+
+
+def descend(levels: list[Counts], above: list[Level]) -> list[Level]:
+    """``above``, the levels from depth 0 on, continued by ``levels``, which list the deepest first."""
+    found = list(above)
+    for c in reversed(levels):
+        settled, left = np.zeros(len(c.key)), np.ones(len(c.key))
+        if found:
+            at = np.searchsorted(found[-1].key, shorter(c.key, len(found) - 1))
+            settled, left = found[-1].settled[at], found[-1].left[at]
+        estimate = (c.ones + 0.5) / (c.zeros + c.ones + 1)
+        share = 1.0 if c.split is None else 1 / (1 + np.exp(np.clip(c.split - log_kt(c.zeros, c.ones), -700, 700)))
+        found.append(Level(c.key, settled + left * estimate, settled + left * share * estimate, left * (1 - share)))
+    return found
+
+
+def log10_probability(levels: list[Level], code: np.ndarray) -> np.ndarray:
+    """log10 probability of the next byte of each code after its context."""
+    def places(k: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        key, at = shorter(decision(code, k)[0], depth), levels[depth].key
+        place = np.minimum(np.searchsorted(at, key), len(at) - 1)
+        rows = np.flatnonzero(at[place] == key)
+        return rows, place[rows]
+
+    levels = [x for x in levels if len(x.key)]
+    seen, total = np.full(len(code), -1), np.zeros(len(code))
+    for depth in range(len(levels)):
+        seen[places(0, depth)[0]] = depth  # every byte after a context takes its first decision
+    for k in range(8):
+        one = np.full(len(code), 0.5)
+        for depth, level in enumerate(levels):
+            rows, at = places(k, depth)
+            one[rows] = np.where(seen[rows] == depth, level.stop[at], level.settled[at] + level.left[at] / 2)
+        one = np.clip(one, 1e-7, 1 - 1e-7)
+        total += np.log10(np.where(decision(code, k)[1] == 1, one, 1 - one))
+    return total

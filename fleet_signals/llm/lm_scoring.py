@@ -3,10 +3,12 @@
 Both give the log10 probability of a document's words in order, A-Z lower-cased, and of its end.
 The baseline draws words independently, by their counts in the learning documents plus one half.
 
-One pass counts words and byte contexts of the learning documents. Contexts that hold at least a
-``1 / SHARE`` of all bytes become the model, so its size doesn't grow with the corpus. A second pass
-scores all documents. The counts of the most frequent words go along; rarer words meet theirs in a
-shuffle join.
+One pass counts words and byte contexts of all documents; every context of the learning documents
+is part of the model, so it grows with them. The trees are cut below contexts of ``TOP`` bytes into
+parts that are computed apart from each other; what they add to the contexts above, whose number
+the alphabet bounds, is gathered. This gives the log probability of each distinct context and next
+byte. A second pass scores all documents. The values of the most frequent words and contexts go
+along; rarer ones meet theirs in a shuffle join.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +27,16 @@ from fleet_signals.session import materialize
 
 #: Bytes of context that a prediction sees at most.
 DEPTH = 5
-#: A context is kept if one in so many bytes follows it.
-SHARE = 50_000
+#: Bytes of the longest contexts that are gathered from all parts of the trees.
+TOP = 2
+#: Distinct contexts with their next byte that are computed at once.
+STEP = 100_000
 #: Words whose counts are sent to all executors.
 FREQUENT = 200_000
+#: Contexts with their next byte whose log probabilities are sent to all executors, at most.
+FREQUENT_GRAMS = 2_000_000
+#: Binary digits of a slot in the index of frequent codes.
+SLOT_BITS = 22
 #: The code of the end of a document, beside those of words.
 END = np.uint64(1)
 
@@ -37,53 +46,125 @@ def coded(texts: pa.Array) -> list[bytes]:
     return [b" ".join([*(t or b"").lower().split(), b"\0"]) for t in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte with the ``DEPTH`` bytes before it as a code of the context trees, and its text's index."""
+    data = np.frombuffer(b"".join(bytes(DEPTH) + t for t in texts), np.uint8)
+    size = np.array([len(t) for t in texts])
+    gram = np.zeros(len(data) - DEPTH, np.uint64)
+    for k in range(DEPTH + 1):
+        gram = gram << np.uint64(8) | data[k:len(gram) + k]
+    inside = np.ones(len(gram), bool)
+    for k in range(1, DEPTH + 1):
+        inside[np.cumsum(size + DEPTH)[:-1] - k] = False
+    return gram[inside], np.repeat(np.arange(len(texts)), size)
+
+
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text.steps(batches):
-        word, _ = text.words(batch["text"])
-        texts = coded(batch["text"])
-        data = np.frombuffer(b"".join(bytes(DEPTH) + t for t in texts), np.uint8)
-        gram = np.zeros(len(data) - DEPTH, np.uint64)
-        for k in range(DEPTH + 1):
-            gram = gram << np.uint64(8) | data[k:len(gram) + k]
-        ends = np.cumsum([len(t) + DEPTH for t in texts])[:-1]
-        inside = np.ones(len(gram), bool)
-        for k in range(1, DEPTH + 1):
-            inside[ends - k] = False
-        for kind, codes in (("word", np.append(word, np.full(batch.num_rows, END))), ("gram", gram[inside])):
-            found, n = np.unique(codes, return_counts=True)
-            yield pa.record_batch({"kind": pa.array([kind] * len(found)), "code": found.view(np.int64), "n": n})
-
-
-def context_model(grams: DataFrame) -> context_tree.Model:
-    """The byte model of (code, n): ``DEPTH`` bytes of context and the next byte in each code."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.expr(f"(code >> 8) & {(1 << 8 * d) - 1}L").alias("context"))
-                                 for d in range(DEPTH + 1)])).alias("at")
-    nexts = (grams.select(depths, F.expr("code & 255L").alias("byte"), "n")
-             .groupBy("at.depth", "at.context", "byte").agg(F.sum("n").alias("n")))
-    nexts = materialize(nexts.toDF("depth", "context", "byte", "n"), "contexts")
-    kept = nexts.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") * SHARE >= total)
-    table = nexts.join(kept, ["depth", "context"], "left_semi").toPandas()
-    return context_tree.build(*(table[c].to_numpy(np.int64) for c in ("depth", "context", "byte", "n")), DEPTH)
+        for learn in (True, False):
+            texts = batch.filter(pc.equal(batch["learn"], learn))["text"]
+            if len(texts):
+                kinds = {"gram": grams(coded(texts))[0]}
+                if learn:
+                    kinds["word"] = np.append(text.words(texts)[0], np.full(len(texts), END))
+                for kind, codes in kinds.items():
+                    found, times = np.unique(codes, return_counts=True)
+                    yield pa.record_batch({"kind": pa.array([kind] * len(found)), "code": found.view(np.int64), "n": times * learn, "times": times})
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(code, n, times) in steps that hold whole parts of the trees, from rows ordered by part."""
+    rest = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rest = np.concatenate([rest, [batch[c].to_numpy() for c in ("code", "n", "times")]], axis=1)
+        if rest.shape[1] >= STEP:
+            part = context_tree.shorter(rest[0].view(np.uint64), TOP + 1) >> np.uint64(8)
+            cut = int(np.flatnonzero(part != part[-1])[-1]) + 1 if part[0] != part[-1] else 0
+            if cut:
+                yield rest[0, :cut].view(np.uint64), rest[1, :cut], rest[2, :cut]
+                rest = rest[:, cut:]
+    if rest.shape[1]:
+        yield rest[0].view(np.uint64), rest[1], rest[2]
+
+
+def _climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for code, n, _ in _parts(batches):
+        top = context_tree.climb(context_tree.leaves(code[n > 0], n[n > 0]), DEPTH, TOP + 1)[1]
+        yield pa.record_batch({"key": top.key.view(np.int64), "zeros": top.zeros, "ones": top.ones, "split": top.split})
+
+
+def _descend(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for code, n, times in _parts(batches):
+            levels = context_tree.climb(context_tree.leaves(code[n > 0], n[n > 0]), DEPTH, TOP + 1)[0]
+            value = context_tree.log10_probability(context_tree.descend(levels, shared.value), code)
+            yield pa.record_batch({"code": code.view(np.int64), "times": times, "value": value})
+    return run
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """(code, times, value): the log10 probability of each code of (code, n, times), learnt from ``n``."""
+    part = F.expr(f"(code >> 8) & {(1 << 8 * (TOP + 1)) - 1}L")
+    parts = counts.select("code", "n", "times").repartition(part).sortWithinPartitions(part)
+    top = (parts.mapInArrow(_climb, "key long, zeros double, ones double, split double")
+           .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).orderBy("key").toArrow())
+    top = context_tree.Counts(top["key"].to_numpy().view(np.uint64), *(top[c].to_numpy() for c in ("zeros", "ones", "split")))
+    shared = counts.sparkSession.sparkContext.broadcast(context_tree.descend(context_tree.climb(top, TOP, 0)[0], []))
+    return materialize(parts.mapInArrow(_descend(shared), "code long, times long, value double"), "values")
+
+
+def frequent_grams(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes, in order, and values of at most ``FREQUENT_GRAMS`` of the most frequent rows."""
+    size = F.floor(F.log2("times") * 8).alias("size")
+    sizes = values.groupBy(size).count().orderBy(F.desc("size")).collect()
+    fits = [r["size"] for r, total in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if total <= FREQUENT_GRAMS]
+    table = values.where(size >= fits[-1]).select("code", "value").toArrow() if fits else None
+    if table is None:
+        return np.full(1, 2**64 - 1, np.uint64), np.zeros(1)  # no code is that large
+    code = table["code"].to_numpy().view(np.uint64)
+    order = np.argsort(code)
+    return code[order], table["value"].to_numpy()[order]
+
+
+def _slots(codes: np.ndarray) -> np.ndarray:
+    return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
+
+
+def _index(codes: np.ndarray) -> np.ndarray:
+    """For each slot the place of one of its codes."""
+    index = np.zeros(1 << SLOT_BITS, np.int32)
+    index[_slots(codes)] = np.arange(len(codes))
+    return index
+
+
+def _known(codes: np.ndarray, values: np.ndarray, index: np.ndarray, asked: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each row how many of its codes are among ``codes``, the sum of their values, and the other codes.
+
+    Most codes are found by ``index``; only the others are searched for."""
+    place = index[_slots(asked)]
+    hit = codes[place] == asked
+    other = np.flatnonzero(~hit)
+    place[other] = np.minimum(np.searchsorted(codes, asked[other]), len(codes) - 1)
+    hit[other] = codes[place[other]] == asked[other]
+    miss = ~hit
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner[miss], minlength=rows))]).astype(np.int32)
+    return (np.bincount(owner, hit, rows).astype(np.int64), np.bincount(owner, np.where(hit, values[place], 0), rows).astype(float),
+            pa.ListArray.from_arrays(ends, asked[miss].view(np.int64)))
 
 
 def _scores(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent, value = shared.value
+        frequent_words, frequent = ((*table, _index(table[0])) for table in shared.value)
         row = TaskContext.get().partitionId() << 33
         for batch in text.steps(batches):
             word, at = text.words(batch["text"])
-            place = np.minimum(np.searchsorted(frequent, word), len(frequent) - 1)
-            hit = frequent[place] == word
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(at))
-            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, ~hit, batch.num_rows))]).astype(np.int32)
+            hits, logs, rare = _known(*frequent_words, word, np.repeat(np.arange(batch.num_rows), np.diff(at)), batch.num_rows)
             texts = coded(batch["text"])
+            _, score, rare_grams = _known(*frequent, *grams(texts), batch.num_rows)
             yield pa.record_batch({
                 "row": np.arange(batch.num_rows) + row, "doc_id": batch["doc_id"], "learn": batch["learn"],
                 "n_tokens": np.diff(at) + 1, "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
-                "hits": np.bincount(owner, hit, batch.num_rows).astype(np.int64),
-                "logs": np.bincount(owner, np.where(hit, value[place], 0), batch.num_rows),
-                "rare": pa.ListArray.from_arrays(ends, word[~hit].view(np.int64)), "score": model.score(texts)})
+                "hits": hits, "logs": logs, "rare": rare, "part_score": score, "rare_grams": rare_grams})
             row += batch.num_rows
     return run
 
@@ -96,26 +177,30 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     the same probability. Repeated rows are counted and scored as often as they occur.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(True)).alias("learn"))
-    counts = docs.where("learn").select("text").mapInArrow(_counts, "kind string, code long, n long")
-    counts = materialize(counts.groupBy("kind", "code").agg(F.sum("n").alias("n")), "counts")
+    counts = docs.select("text", "learn").mapInArrow(_counts, "kind string, code long, n long, times long")
+    counts = materialize(counts.groupBy("kind", "code").agg(F.sum("n").alias("n"), F.sum("times").alias("times")), "counts")
     words = counts.where("kind = 'word'").select("code", "n")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "code").limit(FREQUENT).toPandas()
-    codes, n = top["code"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(float)
+    top = words.orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow()
+    codes, n = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
     order = np.argsort(codes)
     codes, values = (codes[order], np.log10(n[order] + 0.5)) if len(top) else (np.array([END]), np.log10([0.5]))
-    shared = docs.sparkSession.sparkContext.broadcast((context_model(counts.where("kind = 'gram'")), codes, values))
+    values_of_grams = gram_values(counts.where("kind = 'gram'"))
+    shared = docs.sparkSession.sparkContext.broadcast(((codes, values), frequent_grams(values_of_grams)))
     scored = materialize(docs.mapInArrow(_scores(shared), (
-        "row long, doc_id long, learn boolean, n_tokens long, n_bytes long, hits long, logs double, rare array<long>, score double")), "scored")
+        "row long, doc_id long, learn boolean, n_tokens long, n_bytes long, hits long, logs double, rare array<long>, part_score double, rare_grams array<long>")), "scored")
 
     seen = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count("*").alias("times"))
-            .join(words, "code", "left").groupBy("row")
-            .agg(F.sum(F.when(seen > 0, F.col("times"))).alias("more_hits"), F.sum(F.col("times") * F.log10(seen + 0.5)).alias("more_logs")))
+    rarer = lambda codes: scored.select("row", F.explode(codes).alias("code")).groupBy("row", "code").agg(F.count("*").alias("in_row"))
+    rare = (rarer("rare").join(words, "code", "left").groupBy("row")
+            .agg(F.sum(F.when(seen > 0, F.col("in_row"))).alias("more_hits"), F.sum(F.col("in_row") * F.log10(seen + 0.5)).alias("more_logs")))
+    rare_grams = (rarer("rare_grams").join(values_of_grams, "code").groupBy("row")
+                  .agg(F.sum(F.col("in_row") * F.col("value")).alias("more_score")))
+    score = F.col("part_score") + F.coalesce("more_score", F.lit(0.0))
     end = words.where(F.col("code") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
     known = F.col("hits") + F.coalesce("more_hits", F.lit(0)) + (1 if end else 0)
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(end + 0.5))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id", F.col("learn").alias("learned"), "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * norm).alias("base_score"), "score", (-F.col("score") / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
+        (logs - F.col("n_tokens") * norm).alias("base_score"), score.alias("score"), (-score / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))

@@ -32,24 +32,43 @@ def test_model_is_context_tree_weighting():
     deepest, rng = 2, random.Random(3)
     data = bytes(deepest) + bytes(rng.choices(b"aab", k=60))
     seen = [(data[k - deepest:k], data[k]) for k in range(deepest, len(data))]
-    rows = Counter((d, int.from_bytes(c[deepest - d:], "big"), b) for c, b in seen for d in range(deepest + 1))
-    d, c, b, n = map(np.array, zip(*[(*k, v) for k, v in rows.items()], strict=True))
-    model = context_tree.build(d, c, b, n, deepest)
-    cost = model.cost.reshape(-1, 256)
-    assert np.allclose((10.0 ** cost).sum(1), 1, atol=1e-3)
-    for text in (b"a", b"b"):
-        want = 0
-        for k in range(8):
-            node = (256 | text[0]) >> 8 - k
-            want += tree([*seen, (bytes(2), text[0])], node, b"", deepest) - tree(seen, node, b"", deepest)
-        assert model.score([text])[0] == pytest.approx(want / math.log(10), abs=1e-3)
-    long = bytes(rng.choices(b"ab", k=2000))
-    assert model.score([long, b"a"])[1] == model.score([b"a"])[0]
-    state, total = model.start, 0.0
-    for x in long:
-        total += cost[state, x]
-        state = model.step[state * 256 + x]
-    assert model.score([b"", long]).tolist() == [0, pytest.approx(total, rel=1e-5)]
+    codes = Counter(int.from_bytes(c + bytes([b]), "big") for c, b in seen)
+    levels = whole_tree(codes, deepest)
+    code = lambda context, byte: int.from_bytes(context + bytes([byte]), "big")
+    for context in {c for c, _ in seen} | {b"zz", b"za", b"ab"}:
+        every = np.array([code(context, b) for b in range(256)], np.uint64)
+        assert (10.0 ** context_tree.log10_probability(levels, every)).sum() == pytest.approx(1, abs=1e-3)
+    for context in {c for c, _ in seen}:
+        for byte in b"ab":
+            want = 0
+            for k in range(8):
+                node = (256 | byte) >> 8 - k
+                want += tree([*seen, (context, byte)], node, b"", deepest) - tree(seen, node, b"", deepest)
+            got = context_tree.log10_probability(levels, np.array([code(context, byte)], np.uint64))
+            assert got[0] == pytest.approx(want / math.log(10), abs=1e-3)
+
+
+def whole_tree(codes, deepest):
+    """All levels at once from a count of each code."""
+    leaves = context_tree.leaves(np.array(list(codes), np.uint64), np.array(list(codes.values())))
+    return context_tree.descend(context_tree.climb(leaves, deepest, 0)[0], [])
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "FREQUENT_GRAMS", 3000)
+    monkeypatch.setattr(lm_scoring, "STEP", 500)
+    rng = random.Random(5)
+    common = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    texts = [" ".join(rng.choices(common, k=1000)) for _ in range(60)] + ["Quartz jinx"] * 4
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = lm_scoring.score_documents(docs.repartition(3), F.col("doc_id") % 4 != 3).collect()
+    coded = [bytes(5) + b" ".join([*t.lower().encode().split(), b"\0"]) for t in texts]
+    codes = [[int.from_bytes(t[k - 5:k + 1], "big") for k in range(5, len(t))] for t in coded]
+    levels = whole_tree(Counter(c for k, found in enumerate(codes) if k % 4 != 3 for c in found), 5)
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = context_tree.log10_probability(levels, np.array(codes[r.doc_id], np.uint64)).sum()
+        assert r.score == pytest.approx(want) and r.bits_per_byte == pytest.approx(-want / len(codes[r.doc_id]) * math.log2(10))
 
 
 def test_baseline_and_gain_over_it(spark, monkeypatch):
