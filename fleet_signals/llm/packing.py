@@ -11,9 +11,10 @@ and neither memory nor shuffles grow with the corpus.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,14 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(1)
-def tokenizer(ranks_file: str) -> tiktoken.Encoding:
-    """A byte-level tokenizer from a file of (base64 token, rank) lines."""
-    with open(ranks_file, "rb") as lines:
+def tokenizer(vocabulary: str) -> tiktoken.Encoding:
+    """A byte-level tokenizer from ``vocabulary``.tiktoken, a file of (base64 token, rank) lines, and
+    the added tokens of ``vocabulary``.json."""
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{vocabulary}.json", encoding="utf-8") as whole:
+        added = {token["content"]: token["id"] for token in json.load(whole)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks={t: r for t, r in ranks.items() if r not in added.values()}, special_tokens=added)
 
 
 class Room:
@@ -89,9 +93,9 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, n
     return sequence, offset
 
 
-def _pack(ranks_file: str, capacity: int, end: int):
+def _pack(vocabulary: str, capacity: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, number = tokenizer(ranks_file).encode_ordinary, TaskContext.get().partitionId() << 33
+        encode, number = partial(tokenizer(vocabulary).encode, allowed_special="all"), TaskContext.get().partitionId() << 33
 
         def rows(pieces: list[tuple], sequence: np.ndarray, offset: np.ndarray) -> pa.RecordBatch:
             doc, start, ids, total = zip(*pieces, strict=True)
@@ -130,11 +134,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     """One row per piece of a document: (doc_id, start, length, ids, doc_tokens, sequence_id, offset).
 
     Tokens are those of the vocabulary ``byte_bpe_50k`` in ``tokenizer_dir`` (by default the folder
-    that TOKENIZER_DIR names), with the text of special tokens read as ordinary text, then ``end``.
+    that TOKENIZER_DIR names), where the text of an added token is that token, then ``end``.
     ``ids`` holds the piece as little-endian 32-bit numbers, ``start`` its place in the document and
     ``offset`` its place in the sequence. A null or empty text is the end token alone. Rows that
     repeat are packed as often as they occur.
     """
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(_pack(ranks_file, capacity, end), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    return docs.mapInArrow(_pack(vocabulary, capacity, end), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

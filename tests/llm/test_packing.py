@@ -11,12 +11,11 @@ from fleet_signals.llm import packing
 
 def test_every_token_once_and_little_room(spark):
     rng = np.random.default_rng(1)
-    texts = [None, "", " ", "<|endoftext|> it's 42!\n\n  ünï", "word " * 9000, "word " * 1023, "x" * 5000]
+    texts = [None, "", " ", "<|endoftext|> it's 42!\n\n  ünï", "one  <|endoftext|><|endoftext|>\n two", "word " * 9000, "word " * 1023, "x" * 5000]
     texts += ["the cat sat " * int(n) for n in rng.integers(1, 300, 400)]
     docs = spark.createDataFrame([(k, t, k) for k, t in enumerate(texts)], "doc_id long, text string, length long")
     rows = packing.pack_documents(docs.repartition(2)).collect()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         assert r.length == len(r.ids) // 4 and 0 < r.length <= 1024
