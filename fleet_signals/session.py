@@ -79,20 +79,20 @@ def path_status(spark: SparkSession, path: str):
     return files.getFileStatus(place) if files.exists(place) else None
 
 
-_shipped: set[int] = set()
+_shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers that run grouped pandas functions,
-    by adding a zip of it to the session (as ``--py-files`` would). Done once per context."""
+    """Make this package importable in the Python workers, by adding a zip of it to the session (as
+    ``--py-files`` would). Done once per application."""
     import shutil
 
     sc = spark.sparkContext
-    if id(sc) in _shipped:
+    if sc.applicationId in _shipped:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     base = tempfile.mkdtemp(prefix="fleet-pyfiles-")
     archive = shutil.make_archive(os.path.join(base, "fleet_signals"), "zip",
                                   root_dir=os.path.dirname(pkg), base_dir=os.path.basename(pkg))
     sc.addPyFile(archive)
-    _shipped.add(id(sc))
+    _shipped.add(sc.applicationId)
