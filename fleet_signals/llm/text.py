@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleet_signals.session import ship_package
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SOLID = np.ones(256, bool)
@@ -22,10 +24,12 @@ SOLID[[9, 10, 11, 12, 13, 32]] = False
 KEEP = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 #: Text bytes that one NumPy step takes at once.
-STEP_BYTES = 8_000_000
+STEP_BYTES = 1_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table of the folder. The Python workers can import this package from then on."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
