@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleet_signals.llm import (
+    clustering,
     decontamination,
+    lexical_scan,
     lm_scoring,
     ngram_join,
     packing,
@@ -89,3 +91,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = text.read(spark, folder, "labels").select(F.col("doc_id").alias("document"), (1 - F.col("quality")).alias("bad"))
     labelled = pages.select("url", document.alias("document")).join(labels, "document")
     return url_filter.judge_urls(pages, labelled, URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that fit each benchmark item best by its terms."""
+    return lexical_scan.rank_documents(text.read(spark, folder, "documents"), text.read(spark, folder, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each vector, its distance and how tight the clusters are."""
+    found = clustering.cluster_vectors(text.read(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
