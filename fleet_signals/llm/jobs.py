@@ -14,6 +14,7 @@ from fleet_signals.llm import (
     packing,
     pii,
     quality,
+    repeated_passages,
     text,
     token_counts,
     toxicity,
@@ -93,6 +94,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(pages, labelled, URL_RULES)
 
 
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document occurred before in 100-byte strings, and a digest of what remains."""
+    docs = text.read(spark, folder, "documents")
+    kept = repeated_passages.drop_repeated_passages(docs)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.begin)
+    return kept.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that fit each benchmark item best by its terms."""
     return lexical_scan.rank_documents(text.read(spark, folder, "documents"), text.read(spark, folder, "benchmark"))
