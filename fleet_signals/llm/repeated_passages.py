@@ -83,6 +83,7 @@ def _frequent_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def frequent_anchors(docs: DataFrame) -> np.ndarray:
     found = docs.select("text").mapInArrow(_frequent_in_part, "anchor long, count long").groupBy("anchor").agg(F.sum("count").alias("count"))
+    found = materialize(found, "frequent_anchors")
     total = found.where("anchor IS NULL").first()
     least = max(FREQUENT, total["count"] / SHARE) if total else 0
     often = found.where(F.col("anchor").isNotNull() & (F.col("count") * 2 >= least)).collect()
