@@ -234,6 +234,16 @@ def training_history_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max("step").alias("last_step"))
 
 
+def loss_curves_across_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split and epoch: smallest, median and largest mean loss of the training runs, and how many runs
+    were at their best in that epoch (the earliest on ties)."""
+    runs = training_history_summary(spark, folder).where("mean_loss IS NOT NULL")
+    best = F.min(F.struct("mean_loss", "epoch")).over(Window.partitionBy("run_id", "split"))
+    return runs.withColumn("best", best["epoch"] == F.col("epoch")).groupBy("split", "epoch").agg(
+        F.count("*").alias("n_runs"), F.min("mean_loss").alias("min_loss"), F.median("mean_loss").alias("median_loss"),
+        F.max("mean_loss").alias("max_loss"), F.count_if("best").alias("n_best"))
+
+
 # --- the same results in SQL --------------------------------------------------------------
 
 def _norm_events(table: str, code: str, keep_null: bool = False) -> str:
@@ -521,3 +531,14 @@ s AS (SELECT component, error_code, n_failures, n_preceded, n_preceded / n_failu
       LEFT JOIN b USING (error_code))
 SELECT *, share / nullif(baseline_share, 0) AS lift FROM s WHERE share > baseline_share
 """
+
+LOSS_CURVES_ACROSS_RUNS_SQL = f"""
+WITH r AS (SELECT * FROM ({TRAINING_HISTORY_SUMMARY_SQL}) t WHERE mean_loss IS NOT NULL),
+b AS (SELECT run_id, split, min(epoch) AS epoch
+      FROM r JOIN (SELECT run_id, split, min(mean_loss) AS mean_loss FROM r GROUP BY ALL) m USING (run_id, split, mean_loss)
+      GROUP BY ALL)
+SELECT r.split, r.epoch, count(*) AS n_runs, min(mean_loss) AS min_loss, median(mean_loss) AS median_loss,
+       max(mean_loss) AS max_loss, count(b.run_id) AS n_best
+FROM r LEFT JOIN b ON r.run_id = b.run_id AND r.split = b.split AND r.epoch = b.epoch
+GROUP BY ALL
+"""

@@ -52,3 +52,10 @@ def select_machines(readings: DataFrame, ids: Sequence[int]) -> DataFrame:
     """Readings of the given machines; the filter reaches the Parquet scan."""
     ids = sorted({int(i) for i in ids})
     return readings.where(F.col("machineID").isin(ids))
+
+
+def without_withdrawn(failures: DataFrame, flags: DataFrame) -> DataFrame:
+    """Failure records that weren't withdrawn: the latest flag of each record (``failure_seq``) decides."""
+    last = flags.groupBy("failure_seq").agg(F.max(F.struct("ingest_seq", "deleted")).alias("_f"))
+    gone = last.where("_f.deleted").select(F.col("failure_seq").alias("ingest_seq"))
+    return failures.join(gone, "ingest_seq", "left_anti").select(failures.columns)

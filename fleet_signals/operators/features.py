@@ -210,11 +210,12 @@ def failures_ahead(horizon: int) -> Column:
     return F.lead("_fail_total", horizon).over(chunk_window()) - F.col("_fail_total")
 
 
-def add_failure_label(df: DataFrame, horizon: int) -> DataFrame:
+def add_failure_label(df: DataFrame, horizon: int, flag: str = "is_failure") -> DataFrame:
     """``failure`` 1 when a failure reading is among the next ``horizon`` rows (the current one
-    excluded) and that horizon is complete; ``label_complete`` says whether it is."""
+    excluded) and that horizon is complete; ``label_complete`` says whether it is. ``flag`` marks
+    the failure readings."""
     complete = F.col("pos") <= F.col("n") - horizon
-    df = df.withColumn("_fail_total", running_count("is_failure"))
+    df = df.withColumn("_fail_total", running_count(flag))
     return df.select(
         "*",
         F.when(complete & (failures_ahead(horizon) > 0), F.lit(1)).otherwise(F.lit(0))
@@ -223,6 +224,12 @@ def add_failure_label(df: DataFrame, horizon: int) -> DataFrame:
     ).drop("_fail_total")
 
 
+def label_end(horizon: int) -> Column:
+    """Time of the row ``horizon`` rows ahead, the last that a reading's label looks at; NULL if the
+    machine has no such row. Needs ``after >= horizon``."""
+    return F.lead("datetime", horizon).over(chunk_window())
+
+
 def resolve_machines(machines: DataFrame) -> DataFrame:
     """One attribute row per machine: the smallest non-NULL model and the largest non-NULL age
     among its listings (the dimension may list a machine twice)."""
@@ -244,6 +251,19 @@ def add_model_indicators(df: DataFrame, categories: Sequence[str],
         for c in categories])
 
 
+def attributes_at(readings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each reading with ``valid_from``, ``model`` and ``age`` of the machine's listing that held at its time:
+    the latest one from then or before, whenever it was delivered. NULL, NULL and 0 if there is none.
+
+    A machine's listings, a few a year, travel as one array, so readings are never multiplied."""
+    latest = listings.groupBy("machineID", "valid_from").agg(F.max(F.struct("ingest_seq", "model", "age")).alias("_l"))
+    listed = latest.groupBy("machineID").agg(F.sort_array(F.collect_list(F.struct(
+        "valid_from", F.col("_l.model").alias("model"), F.col("_l.age").alias("age")))).alias("_listed"))
+    held = F.filter("_listed", lambda l: l["valid_from"] <= F.col("datetime"))
+    out = readings.select("machineID", "datetime").join(listed, "machineID", "left").withColumn("_l", F.try_element_at(held, F.lit(-1)))
+    return out.select("machineID", "datetime", "_l.valid_from", "_l.model", F.coalesce("_l.age", F.lit(0)).cast("long").alias("age"))
+
+
 def machine_attributes(readings: DataFrame, machines: DataFrame) -> DataFrame:
     """Each reading with every listing of its machine (the dimension is not de-duplicated);
     an unlisted machine gives one row with model NULL. Age NULL or unmatched becomes 0."""

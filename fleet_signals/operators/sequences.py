@@ -120,6 +120,13 @@ def sequence_windows(positioned: DataFrame, l: int, h: int, chunk_rows: int,
     return kept.where(F.col("pos") <= F.col("n") - h - 1)
 
 
+def input_windows(positioned: DataFrame, l: int, chunk_rows: int, x_col: str = "value") -> DataFrame:
+    """``x``: the l values ending at each row that has them, whatever comes after it."""
+    df = chunked(positioned, l - 1, 0, chunk_rows)
+    x = F.collect_list(x_col).over(chunk_window().rowsBetween(1 - l, 0))
+    return df.select("*", x.alias("x")).where(~F.col(HALO) & (F.size("x") == l))
+
+
 def split_windows(split_rows: DataFrame, l: int, h: int, chunk_rows: int,
                   x_col: str = "scaled", y_col: str = "value") -> DataFrame:
     """Windows within each split: no sample crosses a split boundary."""

@@ -70,6 +70,16 @@ def failure_labels(tel: DataFrame, failures: DataFrame, horizon: int | None = No
     return df.select(*KEY_COLS, "failure", "label_complete")
 
 
+def corrected_labels(tel: DataFrame, failures: DataFrame, kept: DataFrame, params: Params = Params()) -> DataFrame:
+    """``failure_labels`` from the ``kept`` failures, and ``changed`` where all ``failures`` give another one.
+    Both come from one pass over the readings."""
+    flagged = ft.flagged_readings(tel, errors=failures, failures=kept, sensors=())
+    df = ft.ordered_readings(flagged, 0, params.label_horizon, params.chunk_rows)
+    df = ft.add_failure_label(df, params.label_horizon, "is_error").withColumnRenamed("failure", "_before").drop("label_complete")
+    df = ft.add_failure_label(df, params.label_horizon).where(~F.col(HALO))
+    return df.select(*KEY_COLS, "failure", "label_complete", (F.col("failure") != F.col("_before")).alias("changed"))
+
+
 def feature_columns(categories: Sequence[str], with_forecast: bool = True) -> list[str]:
     """Feature order of the classifier: service age, sensor statistics, error counts, age,
     model indicators and the two forecast features."""
@@ -80,10 +90,11 @@ def feature_columns(categories: Sequence[str], with_forecast: bool = True) -> li
 
 def build_features(tel: DataFrame, maint: DataFrame, errors: DataFrame, failures: DataFrame,
                    machines: DataFrame, params: Params = Params(),
-                   categories: Sequence[str] | None = None) -> DataFrame:
+                   categories: Sequence[str] | None = None, with_label_end: bool = False) -> DataFrame:
     """The feature table: keys, features in classifier order, ``failure`` and
     ``label_complete``. One row per clean reading; a machine listed twice in the dimension
-    takes its smallest model and largest age, an unlisted one age 0 and no model."""
+    takes its smallest model and largest age, an unlisted one age 0 and no model.
+    ``with_label_end`` adds the time of the last reading that the label looks at."""
     if categories is None:
         categories = ft.model_categories(machines)
     before = max(max(SENSOR_WINDOWS), max(ERROR_WINDOWS)) - 1
@@ -95,10 +106,12 @@ def build_features(tel: DataFrame, maint: DataFrame, errors: DataFrame, failures
     df = ft.add_error_counts(df)
     df = ft.add_lookahead(df, "vibration_filled", params.horizon)
     df = ft.add_failure_label(df, params.label_horizon)
+    extra = ["label_end"] if with_label_end else []
+    df = df.select("*", *[ft.label_end(params.label_horizon).alias(c) for c in extra])
     df = ft.add_last_service(df)
     df = ft.fill_stats(df, ft.stat_columns())
     attrs = ft.resolve_machines(machines)
     df = df.join(attrs, "machineID", "left").withColumn(
         "age", F.coalesce(F.col("age"), F.lit(0)).cast("long"))
     df = ft.add_model_indicators(df, categories)
-    return df.select(*KEY_COLS, *feature_columns(categories), "failure", "label_complete")
+    return df.select(*KEY_COLS, *feature_columns(categories), "failure", "label_complete", *extra)

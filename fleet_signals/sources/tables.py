@@ -54,6 +54,21 @@ LOSS_LOG_SCHEMA = T.StructType([
     T.StructField("logged_at", T.TimestampNTZType()),
 ])
 
+FAILURE_FLAGS_SCHEMA = T.StructType([
+    T.StructField("failure_seq", T.LongType()),
+    T.StructField("deleted", T.BooleanType()),
+    T.StructField("flagged_at", T.TimestampNTZType()),
+    T.StructField("ingest_seq", T.LongType()),
+])
+
+MACHINE_LISTINGS_SCHEMA = T.StructType([
+    T.StructField("machineID", T.LongType()),
+    T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("model", T.StringType()),
+    T.StructField("age", T.LongType()),
+    T.StructField("ingest_seq", T.LongType()),
+])
+
 # Table name -> declared schema; the file of a table is ``<folder>/<name>.parquet``.
 SCHEMAS = {
     "telemetry": TELEMETRY_SCHEMA,
@@ -63,6 +78,8 @@ SCHEMAS = {
     "machines": MACHINES_SCHEMA,
     "csv_lines": CSV_LINES_SCHEMA,
     "loss_log": LOSS_LOG_SCHEMA,
+    "failure_flags": FAILURE_FLAGS_SCHEMA,
+    "machine_listings": MACHINE_LISTINGS_SCHEMA,
 }
 
 # The code column of each event log, and the kind name the reports use for it.

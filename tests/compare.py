@@ -4,7 +4,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("telemetry", "maint", "error_log", "failures", "machines", "csv_lines", "loss_log")
+TABLES = ("telemetry", "maint", "error_log", "failures", "machines", "csv_lines", "loss_log", "failure_flags",
+          "machine_listings")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
