@@ -9,7 +9,6 @@ spread over many tasks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -82,73 +81,40 @@ def stat_columns(sensors: Sequence[str] = SENSORS,
     return [stat_name(s, stat, k) for s in sensors for stat in ("mean", "std") for k in sizes]
 
 
-def frame_stats(df: DataFrame, specs: Sequence[tuple[str, int, int, str]],
-                block: int) -> DataFrame:
-    """Count, mean and sample deviation of row frames, from block summaries.
-
-    Each spec (column, k, end, prefix) asks for the frame of k rows ending ``end`` rows before
-    the current one; it adds ``<prefix>_n``, ``<prefix>_mean`` and ``<prefix>_std``. Frames are
-    split into blocks of ``block`` rows (k must be a multiple). Count, mean and sum of squared
-    deviations are computed once per block-sized frame and read back for the other blocks with
-    ``lag``; the frame's statistics follow from splitting its sum of squares into within-block
-    and between-block parts, which stays exact for constant frames. The cost per row is
-    block + k / block instead of k. NULL values are skipped; the mean needs one value and the
-    deviation two.
-    """
-    w = chunk_window()
-    b = block
-    frame = w.rowsBetween(1 - b, 0)
-    cols = sorted({c for c, _, _, _ in specs})
-    df = df.select("*", *[x for c in cols for x in (
-        F.count(c).over(frame).alias(f"_bn_{c}"), F.avg(c).over(frame).alias(f"_bm_{c}"),
-        (F.var_pop(c).over(frame) * F.count(c).over(frame)).alias(f"_bq_{c}"))])
-    offsets = sorted({end + b * j for c, k, end, _ in specs for j in range(k // b)} - {0})
-    lagged = {}
-    for c in cols:
-        for off in offsets:
-            for part in ("n", "m", "q"):
-                lagged[(part, c, off)] = f"_b{part}{off}_{c}"
-    df = df.select("*", *[F.lag(f"_b{part}_{c}", off).over(w).alias(name)
-                          for (part, c, off), name in lagged.items()])
-
-    def part_col(part: str, c: str, off: int) -> Column:
-        return F.col(f"_b{part}_{c}") if off == 0 else F.col(lagged[(part, c, off)])
-
-    firsts = []
-    for c, k, end, prefix in specs:
-        offs = [end + b * j for j in range(k // b)]
-        n = sum(F.coalesce(part_col("n", c, o), F.lit(0)) for o in offs)
-        total = sum(F.coalesce(part_col("n", c, o) * part_col("m", c, o), F.lit(0.0))
-                    for o in offs)
-        firsts += [n.cast("long").alias(f"{prefix}_n"),
-                   F.when(n > 0, total / n).alias(f"{prefix}_mean")]
-    df = df.select("*", *firsts)
-    stds = []
-    for c, k, end, prefix in specs:
-        offs = [end + b * j for j in range(k // b)]
-        mean = F.col(f"{prefix}_mean")
-        m2 = sum(F.coalesce(part_col("q", c, o) + part_col("n", c, o)
-                            * (part_col("m", c, o) - mean) * (part_col("m", c, o) - mean),
-                            F.lit(0.0)) for o in offs)
-        n = F.col(f"{prefix}_n")
-        stds.append(F.when(n >= 2, F.sqrt(m2 / (n - 1))).alias(f"{prefix}_std"))
-    df = df.select("*", *stds)
-    return df.drop(*[c for c in df.columns if c.startswith("_b") and c.endswith(
-        tuple("_" + x for x in cols))])
+def _merged(a: tuple[Column, Column, Column], b: tuple[Column, Column, Column]) -> tuple[Column, Column, Column]:
+    """Count, mean and sum of squared deviations of two sets of values together. NULL means no values.
+    Two sets with the same constant value keep it exactly."""
+    (n1, m1, q1), (n2, m2, q2) = a, b
+    n2, m2, q2 = F.coalesce(n2, F.lit(0)), F.coalesce(m2, m1), F.coalesce(q2, F.lit(0.0))
+    m1, q1 = F.coalesce(m1, m2), F.coalesce(q1, F.lit(0.0))
+    n, step = n1 + n2, m2 - m1
+    share = F.when(n > 0, n2 / n)
+    return n, m1 + step * share, F.coalesce(q1 + q2 + step * step * n1 * share, F.lit(0.0))
 
 
 def add_rolling_stats(df: DataFrame, sensors: Sequence[str] = SENSORS,
                       sizes: Sequence[int] = SENSOR_WINDOWS) -> DataFrame:
     """Trailing mean and sample deviation over the current and up to k-1 earlier rows; NULL
-    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows. Computed by
-    ``frame_stats`` from blocks of gcd(sizes) rows."""
-    specs = [(s, k, 0, f"_r{k}_{s}") for s in sensors for k in sizes]
-    df = frame_stats(df, specs, math.gcd(*sizes))
-    out = df.select("*", *[F.col(f"_r{k}_{s}_{stat}").alias(stat_name(s, name, k))
-                           for s in sensors for k in sizes
-                           for stat, name in (("mean", "mean"), ("std", "std"))])
-    return out.drop(*[f"_r{k}_{s}_{x}" for s in sensors for k in sizes
-                      for x in ("n", "mean", "std")])
+    values are skipped. Needs ``before >= max(sizes) - 1`` halo rows.
+
+    Summaries of the smallest frame are doubled until they cover the largest: that of 2k rows is the
+    row's own of k rows and the one k rows back. ``sizes`` must be the smallest times powers of two."""
+    w, k = chunk_window(), min(sizes)
+    frame = w.rowsBetween(1 - k, 0)
+    keep = df.columns
+    df = df.select("*", *[x for s in sensors for x in (
+        F.count(s).over(frame).alias(f"_n{k}_{s}"), F.avg(s).over(frame).alias(f"_m{k}_{s}"),
+        (F.var_pop(s).over(frame) * F.count(s).over(frame)).alias(f"_q{k}_{s}"))])
+    while k < max(sizes):
+        back = df.select("*", *[F.lag(f"_{x}{k}_{s}", k).over(w).alias(f"_{x}_{s}") for s in sensors for x in "nmq"])
+        merged = {s: _merged(*[tuple(F.col(f"_{x}{at}_{s}") for x in "nmq") for at in (k, "")]) for s in sensors}
+        done = [c for c in df.columns if c in keep or k in sizes or not c.endswith(tuple(f"{k}_{s}" for s in sensors))]
+        df = back.select(*done, *[c.alias(f"_{x}{2 * k}_{s}") for s in sensors for x, c in zip("nmq", merged[s])])
+        k *= 2
+    part = lambda x, s, k: F.col(f"_{x}{k}_{s}")
+    return df.select(*keep, *[c for s in sensors for k in sizes for c in (
+        part("m", s, k).alias(stat_name(s, "mean", k)),
+        F.when(part("n", s, k) >= 2, F.sqrt(part("q", s, k) / (part("n", s, k) - 1))).alias(stat_name(s, "std", k)))])
 
 
 def fill_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
