@@ -26,7 +26,7 @@ from fleet_signals.llm import context_tree, text
 from fleet_signals.session import materialize
 
 #: Bytes of context that a prediction sees at most.
-DEPTH = 5
+DEPTH = 7
 #: Bytes of the longest contexts that are gathered from all parts of the trees.
 TOP = 2
 #: Distinct contexts with their next byte that are computed at once.

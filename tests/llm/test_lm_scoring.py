@@ -62,9 +62,10 @@ def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
     texts = [" ".join(rng.choices(common, k=1000)) for _ in range(60)] + ["Quartz jinx"] * 4
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = lm_scoring.score_documents(docs.repartition(3), F.col("doc_id") % 4 != 3).collect()
-    coded = [bytes(5) + b" ".join([*t.lower().encode().split(), b"\0"]) for t in texts]
-    codes = [[int.from_bytes(t[k - 5:k + 1], "big") for k in range(5, len(t))] for t in coded]
-    levels = whole_tree(Counter(c for k, found in enumerate(codes) if k % 4 != 3 for c in found), 5)
+    deepest = lm_scoring.DEPTH
+    coded = [bytes(deepest) + b" ".join([*t.lower().encode().split(), b"\0"]) for t in texts]
+    codes = [[int.from_bytes(t[k - deepest:k + 1], "big") for k in range(deepest, len(t))] for t in coded]
+    levels = whole_tree(Counter(c for k, found in enumerate(codes) if k % 4 != 3 for c in found), deepest)
     assert len(rows) == len(texts)
     for r in rows:
         want = context_tree.log10_probability(levels, np.array(codes[r.doc_id], np.uint64)).sum()
