@@ -63,7 +63,7 @@ def _statistics(shared: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
         machine, total = automaton(words), np.zeros(len(words) + 2, np.int64)
-        for batch in text.steps(batches):
+        for batch in text.steps(batches, text.SMALL_STEP):
             size, _, term, _ = scan(batch["text"], machine, len(words))
             total[:-2] += np.bincount(term, minlength=len(words))
             total[-2:] += (size.sum(), np.count_nonzero(size))
@@ -86,7 +86,7 @@ def _best(shared: Broadcast, documents: int, length: int, k: int):
         words, weights, at, owner, times, items = shared.value
         machine = automaton(words)
         best, floor = tuple(np.empty(0, np.int64) for _ in range(3)), np.ones(items, np.int64)
-        for batch in text.steps(batches):
+        for batch in text.steps(batches, text.SMALL_STEP):
             for a in range(0, batch.num_rows, max(1, STEP_SCORES // items)):
                 part = batch.slice(a, max(1, STEP_SCORES // items))
                 size, row, term, count = scan(part["text"], machine, len(words))

@@ -67,7 +67,7 @@ def equal_parts(codes: np.ndarray, band: int, parts: int, spare: int) -> np.ndar
 def _signatures(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         endless, bands = size_bands(percent), []
-        for batch in text.steps(batches):
+        for batch in text.steps(batches, text.SMALL_STEP):
             sizes, keys, found = [], [], []
             for codes in text.shingles(batch["text"], words):
                 while len(bands) < 2 or bands[-2][0] < len(codes):
@@ -88,7 +88,7 @@ def _signatures(words: int, percent: int):
 
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text.steps(batches):
+        for batch in text.steps(batches, text.SMALL_STEP):
             found = list(text.shingles(batch["text"], words))
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             yield pa.record_batch({"doc_id": batch["doc_id"], "codes": pa.ListArray.from_arrays(

@@ -29,7 +29,7 @@ SYMBOL, MARK, CAPITAL, DIGIT, LETTER = (np.isin(np.arange(256), np.frombuffer(ch
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sizes on a logarithmic scale, and shares of kinds of characters and of words."""
-    for batch in text.steps(batches):
+    for batch in text.steps(batches, text.SMALL_STEP):
         data, at = text.text_bytes(batch["text"])
         low, begin, size, first = text.spans(batch["text"])
         count = lambda mask, ends: np.diff(np.concatenate([[0], np.cumsum(mask)])[ends])

@@ -71,7 +71,7 @@ def _frequent_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         anchor, count = np.unique(np.concatenate(held), return_counts=True)
         often = count * 2 * SHARE >= size
         return pa.RecordBatch.from_arrays([pa.array([*anchor[often].view(np.int64).tolist(), None], pa.int64()), pa.array([*count[often].tolist(), size], pa.int64())], ["anchor", "count"])
-    for batch in text.steps(batches):
+    for batch in text.steps(batches, text.SMALL_STEP):
         held.append(segments(*text.text_bytes(batch["text"]))[2])
         size += len(held[-1])
         if size >= SEGMENTS:
@@ -136,7 +136,7 @@ def _representatives(frequent: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rare, size, length = [], [], 0, 0
-        for batch in text.steps(batches):
+        for batch in text.steps(batches, text.SMALL_STEP):
             data, at = text.text_bytes(batch["text"])
             begin, count, anchor = segments(data, at)
             row = np.searchsorted(at, begin, "right") - 1
@@ -156,7 +156,7 @@ def _representatives(frequent: np.ndarray):
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the segments that need an index."""
-    for batch in text.steps(batches):
+    for batch in text.steps(batches, text.SMALL_STEP):
         data, at = text.text_bytes(batch["text"])
         pieces = batch["pieces"]
         row = np.repeat(np.arange(batch.num_rows), np.diff(pieces.offsets.to_numpy()))
@@ -200,7 +200,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What remains of each text, and the spans that go."""
-    for batch in text.steps(batches):
+    for batch in text.steps(batches, text.SMALL_STEP):
         spans, kept = [], []
         for whole, marks in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["marks"].to_pylist(), strict=True):
             cut, rest, last = [], [], 0

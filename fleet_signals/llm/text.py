@@ -23,8 +23,9 @@ SOLID = np.ones(256, bool)
 SOLID[[9, 10, 11, 12, 13, 32]] = False
 KEEP = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
-#: Text bytes that one NumPy step takes at once.
-STEP_BYTES = 1_000_000
+#: Text bytes that one NumPy step takes at once: many where counts of a step are combined before they are
+#: shuffled, few where a step holds several numbers for each byte.
+STEP_BYTES, SMALL_STEP = 8_000_000, 1_000_000
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -40,12 +41,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about STEP_BYTES of ``text``; a longer text comes alone."""
+def steps(batches: Iterator[pa.RecordBatch], step: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``step`` bytes of ``text``; a longer text comes alone."""
     for batch in batches:
         if batch.num_rows:
             size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
-            cuts = np.flatnonzero(np.diff(size // STEP_BYTES, prepend=0)).tolist()
+            cuts = np.flatnonzero(np.diff(size // step, prepend=0)).tolist()
             for a, b in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
                 if b > a:
                     yield batch.slice(a, b - a)
