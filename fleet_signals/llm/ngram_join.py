@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleet_signals.llm import text
@@ -32,6 +32,9 @@ from fleet_signals.session import materialize
 GROUP = 1000
 #: Cost of probing a long list against merging it, as the method's authors measured it.
 PROBE = 0.0085
+#: One in so many documents tells which parts are frequent; a part is if it has this share of theirs, and at
+#: least so many. There are at most ``1 / FREQUENT_SHARE`` of them.
+SAMPLED, FREQUENT_SHARE, FREQUENT_LEAST = 32, 1e-5, 1000
 
 
 def size_bands(percent: int) -> Iterator[tuple[int, int, int]]:
@@ -44,7 +47,7 @@ def size_bands(percent: int) -> Iterator[tuple[int, int, int]]:
     while True:
         high = low * 100 // percent
         differ = (100 - percent) * 2 * high // (100 + percent)
-        spare = 1 + round(3 * (differ + 1) * math.exp(-low / (differ + 1)))
+        spare = 3 + round(3 * (differ + 1) * math.exp(-low / (differ + 1)))
         yield high, (differ + 1 + spare if differ else 0), spare
         low = high + 1
 
@@ -147,6 +150,25 @@ def _found(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return grouped.applyInArrow(_links(percent), "a long, b long")
 
 
+def _hubs(parts: DataFrame, sampled: DataFrame) -> DataFrame:
+    """(doc_id, hub) of ``parts`` (doc_id, part): the smallest document with the same part, for each other one.
+
+    Parts meet once, in a sort by part. Frequent ones, which ``sampled`` shows, are spread over 64 tasks; each
+    finds a hub of its own, and the smallest of these is the part's.
+    """
+    counts = materialize(sampled.groupBy("part").count(), "part_counts")
+    least = max(FREQUENT_LEAST, FREQUENT_SHARE * (counts.agg(F.sum("count")).first()[0] or 0))
+    frequent = counts.where(F.col("count") >= least).select("part", F.lit(64).alias("spread"))
+    salt = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("spread")), F.lit(0))
+    spread = parts.join(F.broadcast(frequent), "part", "left").select("doc_id", "part", salt.alias("salt"), F.when(F.col("spread") > 0, F.col("part")).alias("shared"))
+    first = F.first("doc_id").over(Window.partitionBy("part", "salt").orderBy("doc_id"))
+    found = spread.select("doc_id", "shared", first.alias("hub")).where("shared IS NOT NULL OR doc_id <> hub")
+    found = materialize(found.distinct(), "near")
+    top = found.where("shared IS NOT NULL").groupBy("shared").agg(F.min("hub").alias("top"))
+    found = found.join(F.broadcast(top), "shared", "left").select("doc_id", F.coalesce("top", "hub").alias("hub"))
+    return found.where("doc_id <> hub").distinct()
+
+
 def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text, ...).
 
@@ -165,11 +187,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     copies = signed.select("doc_id", *key).join(classes, key).where("doc_id <> head").select("doc_id").distinct()
     copies = materialize(copies.join(heads, "doc_id", "left_anti"), "copies")
     first = text.join_ids(docs.where("doc_id IS NOT NULL"), copies, "left_anti")
-    # Parts take as much room as the texts, so they are computed twice rather than stored.
-    parts = signatures(first).select("doc_id", F.explode("parts").alias("part"))
-    hubs = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    hubs = materialize(hubs.drop("n"), "hubs")
-    pairs = materialize(parts.join(hubs, "part").where("doc_id <> hub").select("doc_id", "hub").distinct(), "pairs")
+    parts = lambda rows: signatures(rows).select("doc_id", F.explode("parts").alias("part"))
+    pairs = materialize(_hubs(parts(first), parts(first.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))), "pairs")
 
     sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum(F.when(F.col("n") <= GROUP, F.col("n") + 1))).first()[0] or 0

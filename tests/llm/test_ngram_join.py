@@ -33,6 +33,9 @@ def corpus():
 @pytest.mark.parametrize("words,percent,group", [(3, 90, 1000), (5, 80, 1000), (3, 70, 2)])
 def test_same_components_as_all_pairs(spark, monkeypatch, words, percent, group):
     monkeypatch.setattr(ngram_join, "GROUP", group)
+    if group == 2:  # every part counts as frequent
+        monkeypatch.setattr(ngram_join, "SAMPLED", 1)
+        monkeypatch.setattr(ngram_join, "FREQUENT_LEAST", 1)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, part string")
     got = {r.doc_id: r for r in ngram_join.jaccard_components(docs.repartition(3), words, percent).collect()}
