@@ -11,13 +11,16 @@ Votes are few yes-or-no values, so the corpus reduces to a small table of counts
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOCAL, HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 AT, DOT = r" ?[\[(] ?at ?[\])] ?", r"(?: ?[\[(] ?dot ?[\])] ?|\.)"
-DIGITS = "[0-9](?:[ -]?[0-9])++"
+#: Runs of digits that are long enough for a card number.
+DIGITS = "(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+"
 #: Possessive and anchored forms of the plain patterns: the same matches, in time linear in the text.
 STRICT = {
     "email": rf"(?:(?<!{LOCAL})|\G){LOCAL}++@{HOST}++(?:\.{HOST}++)++",
@@ -60,14 +63,19 @@ def _valid(kind: str, body: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """What ``join`` makes of each whole number and all before it, in steps that double their reach."""
+    reach = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reach, values, lambda found, far: F.transform(
+        found, lambda x, i: F.when(i >= far, join(x, F.get(found, i - far))).otherwise(x)))
+
+
 def _spans(kind: str, strict: bool, bodies: Column, gaps: Column) -> Column:
     """Structs of each match: start and end in code points, whether valid, and the votes."""
-    placed = F.transform(bodies, lambda body, k: F.struct(
-        body.alias("body"), F.length(F.get(gaps, k)).alias("gap"), F.right(F.get(gaps, k), F.lit(30)).alias("before"), F.left(F.get(gaps, k + 1), F.lit(1)).alias("after")))
-    start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start:int,end:int,body:string,before:string,after:string>>)").alias("out"))
-    walked = F.aggregate(placed, start, lambda s, m: F.struct(
-        (s["at"] + m["gap"] + F.length(m["body"])).alias("at"),
-        F.concat(s["out"], F.array(F.struct((s["at"] + m["gap"]).alias("start"), (s["at"] + m["gap"] + F.length(m["body"])).alias("end"), m["body"].alias("body"), m["before"].alias("before"), m["after"].alias("after")))).alias("out")))["out"]
+    ends = _running(F.transform(bodies, lambda body, k: F.length(F.get(gaps, k)) + F.length(body)), lambda x, y: x + y)
+    walked = F.transform(F.arrays_zip(ends.alias("end"), bodies.alias("body")), lambda m, k: F.struct(
+        (m["end"] - F.length(m["body"])).alias("start"), m["end"].alias("end"), m["body"].alias("body"),
+        F.right(F.get(gaps, k), F.lit(30)).alias("before"), F.left(F.get(gaps, k + 1), F.lit(1)).alias("after")))
     digits = lambda m: F.regexp_replace(m["body"], "[^0-9]", "")
     return F.transform(walked, lambda m: F.struct(
         F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), _valid(kind, m["body"]).alias("valid"),
@@ -76,6 +84,26 @@ def _spans(kind: str, strict: bool, bodies: Column, gaps: Column) -> Column:
         (F.lit(kind != "email") & (F.size(F.array_distinct(F.split(digits(m), ""))) <= 3)).alias("plain")))
 
 
+def _apart(spans: Column, fixed: Column) -> Column:
+    """The ``spans`` that touch no ``fixed`` one."""
+    place = lambda kept: lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), F.lit(kept).alias("kept"), m.alias("span"))
+    both = F.sort_array(F.concat(F.transform(fixed, place(True)), F.transform(spans, place(False))))
+    before = _running(F.transform(both, lambda m: F.when(m["kept"], m["end"]).otherwise(0)), F.greatest)
+    after = F.reverse(_running(F.transform(F.reverse(both), lambda m: F.when(m["kept"], m["start"]).otherwise(2**31 - 1)), F.least))
+    free = F.filter(F.arrays_zip(both.alias("m"), before.alias("before"), after.alias("after")), lambda x: (
+        ~x["m"]["kept"] & (x["before"] <= x["m"]["start"]) & (x["after"] >= x["m"]["end"])))
+    return F.when((F.size(fixed) > 0) & (F.size(spans) > 0), F.transform(free, lambda x: x["m"]["span"])).otherwise(spans)
+
+
+def _first(spans: Column) -> Column:
+    """The ``spans`` that touch none which starts earlier, or at the same place with an earlier kind."""
+    ordered = F.sort_array(F.transform(spans, lambda m: F.struct(m["start"].alias("start"), m["kind"].alias("kind"), m.alias("span"))))
+    ends = _running(F.transform(ordered, lambda m: m["span"]["end"]), F.greatest)
+    pairs = F.arrays_zip(ordered.alias("m"), F.concat(F.array(F.lit(0)), ends).alias("before"))
+    free = F.filter(pairs, lambda x: x["m"].isNotNull() & (x["before"] <= x["m"]["start"]))
+    return F.when(F.size(spans) > 1, F.transform(free, lambda x: x["m"]["span"])).otherwise(spans)
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base``, the strict spans by kind and start, and ``more``, the loose candidates
     that touch none of them."""
@@ -91,7 +119,8 @@ def candidates(docs: DataFrame) -> DataFrame:
     loose = F.concat(*[F.col(f"{k}_spans") for k, _, strict, _ in jobs if not strict], F.transform(
         F.filter("_strict_card_spans", lambda m: ~m["valid"] & (m["end"] - m["start"]).between(13, 23)), lambda m: m.withField("strict", F.lit(False))))
     out = out.select(*columns, F.filter(strict, lambda m: m["valid"]).alias("base"), loose.alias("_loose"))
-    free = F.filter("_loose", lambda m: (m["valid"] | (m["kind"] == "card")) & ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    out = out.withColumn("_loose", F.filter("_loose", lambda m: m["valid"] | (m["kind"] == "card")))
+    free = _apart(F.col("_loose"), F.col("base"))
     return out.select(*columns, "base", free.alias("more"))
 
 
@@ -138,8 +167,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     short = lambda spans: F.transform(F.array_sort(F.transform(spans, lambda m: F.struct(F.array_position(order, m["kind"]).alias("k"), m["start"].alias("start"), m["end"].alias("end")))),
                                       lambda m: F.struct(F.element_at(order, m["k"].cast("int")).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     chosen = found.withColumn("more", F.filter("more", accept))
-    free = F.filter("more", lambda m: ~F.exists("more", lambda o: (o["start"] < m["end"]) & (m["start"] < o["end"]) & ((o["start"] < m["start"]) | ((o["start"] == m["start"]) & (o["kind"] < m["kind"])))))
-    return chosen.withColumn("more", free).select(*[c for c in found.columns if c not in ("base", "more")], short(F.col("base")).alias("base"), short(F.concat("base", "more")).alias("spans"))
+    return chosen.withColumn("more", _first(F.col("more"))).select(*[c for c in found.columns if c not in ("base", "more")], short(F.col("base")).alias("base"), short(F.concat("base", "more")).alias("spans"))
 
 
 def written(spans: Column) -> Column:

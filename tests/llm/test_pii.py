@@ -42,6 +42,15 @@ def test_base_spans_follow_the_plain_patterns(spark):
         assert set(want) <= {tuple(m) for m in r.spans}
 
 
+def test_many_numbers_in_one_text(spark):
+    numbers = "17, 4 5, 030 1234 5678, 10.0.0.7 a@b.org +49 30 901820 4111 1111 1111 1111 x, "
+    text = numbers * 12_000
+    row = pii.find_pii(docs(spark, [text])).first()
+    base = [tuple(m) for m in row.base]
+    assert base == plain(text) and len(base) == 48_000
+    assert set(base) <= {tuple(m) for m in row.spans}
+
+
 def test_candidates_depend_on_their_surroundings(spark):
     texts = TEXTS + [f"mail a{k}@example.org or call +49 30 90182{k:03}" for k in range(200)] + [f"id=20{k:02} 1234 5678 x" for k in range(60)]
     found = {r.doc_id: {m.kind for m in r.spans} for r in pii.find_pii(docs(spark, texts)).collect()}
