@@ -43,7 +43,7 @@ def test_base_spans_follow_the_plain_patterns(spark):
 
 
 def test_many_numbers_in_one_text(spark):
-    numbers = "17, 4 5, 030 1234 5678, 10.0.0.7 a@b.org +49 30 901820 4111 1111 1111 1111 x, "
+    numbers = "17, 4 5, 030 1234 5678, 10.0.0.7 a@b.org +49 30 901820, 4111 1111 1111 1111 x, "
     text = numbers * 12_000
     row = pii.find_pii(docs(spark, [text])).first()
     base = [tuple(m) for m in row.base]
