@@ -192,8 +192,13 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
 
     sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum(F.when(F.col("n") <= GROUP, F.col("n") + 1))).first()[0] or 0
+    # Most documents of a small family have several of its members as hubs, and then travel once.
+    family = sizes.join(pairs.groupBy(F.col("doc_id").alias("hub")).agg(F.min("hub").alias("family")), "hub", "left")
+    family = family.withColumn("family", F.coalesce("family", "hub"))
+    small = family.groupBy("family").agg(F.sum(F.col("n") + 1).alias("all")).where(F.col("all") <= GROUP)
+    sizes = family.join(small, "family", "left").withColumn("near", F.when(F.col("all") > 0, F.col("family")).otherwise(F.col("hub")))
     sizes = sizes.select(
-        "hub", F.when(F.col("n") > GROUP, F.col("hub")).otherwise(-1 - F.pmod(F.xxhash64("hub"), F.lit(total // GROUP + 1))).alias("shelf"),
+        "hub", F.when(F.col("n") > GROUP, F.col("hub")).otherwise(-1 - F.pmod(F.xxhash64("near"), F.lit(total // GROUP + 1))).alias("shelf"),
         F.ceil(F.col("n") / GROUP).cast("long").alias("chunks"))
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
