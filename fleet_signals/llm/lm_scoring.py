@@ -3,17 +3,19 @@
 Both give the log10 probability of a document's words in order, A-Z lower-cased, and of its end.
 The baseline draws words independently, by their counts in the learning documents plus one half.
 
-One pass counts words and byte contexts of all documents; every context of the learning documents
-is part of the model, so it grows with them. The trees are cut below contexts of ``TOP`` bytes into
+Words and byte contexts of all documents are counted first; every context of the learning documents
+is part of the model, so it grows with them. Contexts travel packed, many in a row. The trees are cut below contexts of ``TOP`` bytes into
 parts that are computed apart from each other; what they add to the contexts above, whose number
 the alphabet bounds, is gathered. This gives the log probability of each distinct context and next
-byte. A second pass scores all documents. The values of the most frequent words and contexts go
-along; rarer ones meet theirs in a shuffle join.
+byte. Then all documents are scored. The values of the most frequent words and contexts go along;
+rarer words meet theirs in a shuffle join, and rarer contexts are sent to where theirs lie.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleet_signals.llm import context_tree, text
+from fleet_signals.llm import context_tree, packed, text
 from fleet_signals.session import materialize
 
 #: Bytes of context that a prediction sees at most.
@@ -59,73 +61,123 @@ def grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return gram[inside], np.repeat(np.arange(len(texts)), size)
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text.steps(batches):
+        found, times = np.unique(np.append(text.words(batch["text"])[0], np.full(batch.num_rows, END)), return_counts=True)
+        yield pa.record_batch({"code": found.view(np.int64), "n": times})
+
+
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text.steps(batches):
         for learn in (True, False):
             texts = batch.filter(pc.equal(batch["learn"], learn))["text"]
             if len(texts):
-                kinds = {"gram": grams(coded(texts))[0]}
-                if learn:
-                    kinds["word"] = np.append(text.words(texts)[0], np.full(len(texts), END))
-                for kind, codes in kinds.items():
-                    found, times = np.unique(codes, return_counts=True)
-                    yield pa.record_batch({"kind": pa.array([kind] * len(found)), "code": found.view(np.int64), "n": times * learn, "times": times})
+                found, times = np.unique(packed.turned(grams(coded(texts))[0]), return_counts=True)
+                yield packed.by_family(found, TOP + 1, times * learn, times)
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each family with its distinct codes, from rows ordered by family."""
+    for family, rows in groupby(packed.rows(batches, "family", "data"), key=itemgetter(0)):
+        total, waiting = [np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2], []
+        for _, data in rows:
+            waiting.append(packed.unpack(data, np.uint64, np.int64, np.int64))
+            if sum(len(w[0]) for w in waiting) > max(STEP, len(total[0])):
+                total, waiting = packed.summed([total, *waiting]), []
+        yield pa.record_batch({"family": pa.array([family], pa.int32()), "data": [packed.pack(*packed.summed([total, *waiting]))]})
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(code, n, times) in steps that hold whole parts of the trees, from rows ordered by part."""
-    rest = np.zeros((3, 0), np.int64)
-    for batch in batches:
-        rest = np.concatenate([rest, [batch[c].to_numpy() for c in ("code", "n", "times")]], axis=1)
-        if rest.shape[1] >= STEP:
-            part = context_tree.shorter(rest[0].view(np.uint64), TOP + 1) >> np.uint64(8)
-            cut = int(np.flatnonzero(part != part[-1])[-1]) + 1 if part[0] != part[-1] else 0
-            if cut:
-                yield rest[0, :cut].view(np.uint64), rest[1, :cut], rest[2, :cut]
-                rest = rest[:, cut:]
-    if rest.shape[1]:
-        yield rest[0].view(np.uint64), rest[1], rest[2]
+    """(code, n, times) in steps that hold whole parts of the trees, from rows that hold whole families."""
+    waiting, size = [], 0
+    for data, in packed.rows(batches, "data"):
+        columns = packed.unpack(data, np.uint64, np.int64, np.int64)
+        part = packed.latest(columns[0], TOP + 1)
+        begin = np.flatnonzero(part[1:] != part[:-1]) + 1
+        cuts = begin[np.diff(begin // STEP, prepend=0) > 0]
+        for piece in zip(*(np.split(c, cuts) for c in columns), strict=True):
+            waiting, size = [*waiting, piece], size + len(piece[0])
+            if size >= STEP:
+                yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
+                waiting, size = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting, strict=True)))
 
 
 def _climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for code, n, _ in _parts(batches):
-        top = context_tree.climb(context_tree.leaves(code[n > 0], n[n > 0]), DEPTH, TOP + 1)[1]
+        top = context_tree.climb(context_tree.leaves(packed.turned_back(code[n > 0]), n[n > 0]), DEPTH, TOP + 1)[1]
         yield pa.record_batch({"key": top.key.view(np.int64), "zeros": top.zeros, "ones": top.ones, "split": top.split})
 
 
 def _descend(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for code, n, times in _parts(batches):
-            levels = context_tree.climb(context_tree.leaves(code[n > 0], n[n > 0]), DEPTH, TOP + 1)[0]
-            value = context_tree.log10_probability(context_tree.descend(levels, shared.value), code)
-            yield pa.record_batch({"code": code.view(np.int64), "times": times, "value": value})
+            levels = context_tree.climb(context_tree.leaves(packed.turned_back(code[n > 0]), n[n > 0]), DEPTH, TOP + 1)[0]
+            value = context_tree.log10_probability(context_tree.descend(levels, shared.value), packed.turned_back(code))
+            yield packed.by_family(code, TOP + 1, times, value)
     return run
 
 
-def gram_values(counts: DataFrame) -> DataFrame:
-    """(code, times, value): the log10 probability of each code of (code, n, times), learnt from ``n``."""
-    part = F.expr(f"(code >> 8) & {(1 << 8 * (TOP + 1)) - 1}L")
-    parts = counts.select("code", "n", "times").repartition(part).sortWithinPartitions(part)
-    top = (parts.mapInArrow(_climb, "key long, zeros double, ones double, split double")
+def gram_values(docs: DataFrame) -> DataFrame:
+    """(family, data): packed (code, times, value), the log10 probability of each code of ``docs`` (text, learn)."""
+    counts = docs.mapInArrow(_gram_counts, "family int, data binary").repartition("family").sortWithinPartitions("family")
+    counts = materialize(counts.mapInArrow(_merge, "family int, data binary"), "counts")
+    top = (counts.mapInArrow(_climb, "key long, zeros double, ones double, split double")
            .groupBy("key").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "split")]).orderBy("key").toArrow())
     top = context_tree.Counts(top["key"].to_numpy().view(np.uint64), *(top[c].to_numpy() for c in ("zeros", "ones", "split")))
-    shared = counts.sparkSession.sparkContext.broadcast(context_tree.descend(context_tree.climb(top, TOP, 0)[0], []))
-    return materialize(parts.mapInArrow(_descend(shared), "code long, times long, value double"), "values")
+    shared = docs.sparkSession.sparkContext.broadcast(context_tree.descend(context_tree.climb(top, TOP, 0)[0], []))
+    return materialize(counts.mapInArrow(_descend(shared), "family int, data binary"), "values")
+
+
+def _size(times: np.ndarray) -> np.ndarray:
+    return np.floor(np.log2(times) * 8).astype(np.int64)
+
+
+def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for data, in packed.rows(batches, "data"):
+        found, count = np.unique(_size(packed.unpack(data, np.uint64, np.int64, np.float64)[1]), return_counts=True)
+        yield pa.record_batch({"size": found, "n": count})
+
+
+def _at_least(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for data, in packed.rows(batches, "data"):
+            code, times, value = packed.unpack(data, np.uint64, np.int64, np.float64)
+            keep = _size(times) >= least
+            yield pa.record_batch({"code": packed.turned_back(code[keep]).view(np.int64), "value": value[keep]})
+    return run
 
 
 def frequent_grams(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Codes, in order, and values of at most ``FREQUENT_GRAMS`` of the most frequent rows."""
-    size = F.floor(F.log2("times") * 8).alias("size")
-    sizes = values.groupBy(size).count().orderBy(F.desc("size")).collect()
-    fits = [r["size"] for r, total in zip(sizes, np.cumsum([r["count"] for r in sizes]), strict=True) if total <= FREQUENT_GRAMS]
-    table = values.where(size >= fits[-1]).select("code", "value").toArrow() if fits else None
-    if table is None:
+    """Codes, in order, and values of at most ``FREQUENT_GRAMS`` of the most frequent codes."""
+    sizes = values.mapInArrow(_sizes, "size long, n long").groupBy("size").agg(F.sum("n").alias("n")).orderBy(F.desc("size")).collect()
+    fits = [r["size"] for r, total in zip(sizes, np.cumsum([r["n"] for r in sizes]), strict=True) if total <= FREQUENT_GRAMS]
+    if not fits:
         return np.full(1, 2**64 - 1, np.uint64), np.zeros(1)  # no code is that large
+    table = values.mapInArrow(_at_least(fits[-1]), "code long, value double").toArrow()
     code = table["code"].to_numpy().view(np.uint64)
     order = np.argsort(code)
     return code[order], table["value"].to_numpy()[order]
 
 
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(row, value) of the codes that rows ask for. Of each family the values come first, without a ``row``."""
+    for _, rows in groupby(packed.rows(batches, "family", "row", "data"), key=itemgetter(0)):
+        model, table = [], None
+        for _, first, data in rows:
+            if first is None:
+                model.append(packed.unpack(data, np.uint64, np.int64, np.float64))
+                continue
+            if table is None:
+                code, _, value = map(np.concatenate, zip(*model, strict=True))
+                order = np.argsort(code, kind="stable")
+                table = code[order], value[order]
+            asked, owner = packed.unpack(data, np.uint64, np.uint32)
+            found, place = np.unique(owner, return_inverse=True)
+            yield pa.record_batch({"row": found.astype(np.int64) + first, "value": np.bincount(place, table[1][np.searchsorted(table[0], asked)])})
+
+
 def _slots(codes: np.ndarray) -> np.ndarray:
     return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
 
@@ -137,8 +189,8 @@ def _index(codes: np.ndarray) -> np.ndarray:
     return index
 
 
-def _known(codes: np.ndarray, values: np.ndarray, index: np.ndarray, asked: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For each row how many of its codes are among ``codes``, the sum of their values, and the other codes.
+def _known(codes: np.ndarray, values: np.ndarray, index: np.ndarray, asked: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row how many of its codes are among ``codes`` and the sum of their values; and which codes are not.
 
     Most codes are found by ``index``; only the others are searched for."""
     place = index[_slots(asked)]
@@ -146,26 +198,40 @@ def _known(codes: np.ndarray, values: np.ndarray, index: np.ndarray, asked: np.n
     other = np.flatnonzero(~hit)
     place[other] = np.minimum(np.searchsorted(codes, asked[other]), len(codes) - 1)
     hit[other] = codes[place[other]] == asked[other]
-    miss = ~hit
-    ends = np.concatenate([[0], np.cumsum(np.bincount(owner[miss], minlength=rows))]).astype(np.int32)
-    return (np.bincount(owner, hit, rows).astype(np.int64), np.bincount(owner, np.where(hit, values[place], 0), rows).astype(float),
-            pa.ListArray.from_arrays(ends, asked[miss].view(np.int64)))
+    return np.bincount(owner, hit, rows).astype(np.int64), np.bincount(owner, np.where(hit, values[place], 0), rows).astype(float), ~hit
+
+
+SCORED = pa.schema({
+    "row": pa.int64(), "doc_id": pa.int64(), "learn": pa.bool_(), "n_tokens": pa.int64(), "n_bytes": pa.int64(), "hits": pa.int64(), "logs": pa.float64(),
+    "rare": pa.list_(pa.int64()), "part_score": pa.float64(), "family": pa.int32(), "data": pa.binary()})
 
 
 def _scores(shared):
+    """A row for each document, and rows with a ``family`` that hold the rarer codes of many documents."""
+    def batch_of(columns: dict, size: int) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in SCORED], schema=SCORED)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_words, frequent = ((*table, _index(table[0])) for table in shared.value)
         row = TaskContext.get().partitionId() << 33
         for batch in text.steps(batches):
+            size = batch.num_rows
             word, at = text.words(batch["text"])
-            hits, logs, rare = _known(*frequent_words, word, np.repeat(np.arange(batch.num_rows), np.diff(at)), batch.num_rows)
+            owner = np.repeat(np.arange(size), np.diff(at))
+            hits, logs, miss = _known(*frequent_words, word, owner, size)
+            rare = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(owner[miss], minlength=size))).astype(np.int32), word[miss].view(np.int64))
             texts = coded(batch["text"])
-            _, score, rare_grams = _known(*frequent, *grams(texts), batch.num_rows)
-            yield pa.record_batch({
-                "row": np.arange(batch.num_rows) + row, "doc_id": batch["doc_id"], "learn": batch["learn"],
-                "n_tokens": np.diff(at) + 1, "n_bytes": pa.array([len(t) for t in texts], pa.int64()),
-                "hits": hits, "logs": logs, "rare": rare, "part_score": score, "rare_grams": rare_grams})
-            row += batch.num_rows
+            code, owner = grams(texts)
+            _, score, miss = _known(*frequent, code, owner, size)
+            yield batch_of({
+                "row": np.arange(size) + row, "doc_id": batch["doc_id"], "learn": batch["learn"], "n_tokens": np.diff(at) + 1,
+                "n_bytes": [len(t) for t in texts], "hits": hits, "logs": logs, "rare": rare, "part_score": score}, size)
+            code, owner = packed.turned(code[miss]), owner[miss].astype(np.uint32)
+            if len(code):
+                order = np.argsort(code)
+                asked = packed.by_family(code[order], TOP + 1, owner[order])
+                yield batch_of({"row": np.full(asked.num_rows, row), "family": asked["family"], "data": asked["data"]}, asked.num_rows)
+            row += size
     return run
 
 
@@ -177,30 +243,31 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     the same probability. Repeated rows are counted and scored as often as they occur.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learn, F.lit(True)).alias("learn"))
-    counts = docs.select("text", "learn").mapInArrow(_counts, "kind string, code long, n long, times long")
-    counts = materialize(counts.groupBy("kind", "code").agg(F.sum("n").alias("n"), F.sum("times").alias("times")), "counts")
-    words = counts.where("kind = 'word'").select("code", "n")
+    words = docs.where("learn").select("text").mapInArrow(_word_counts, "code long, n long")
+    words = materialize(words.groupBy("code").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "code").limit(FREQUENT).toArrow()
     codes, n = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(float)
     order = np.argsort(codes)
     codes, values = (codes[order], np.log10(n[order] + 0.5)) if len(top) else (np.array([END]), np.log10([0.5]))
-    values_of_grams = gram_values(counts.where("kind = 'gram'"))
+    values_of_grams = gram_values(docs.select("text", "learn"))
     shared = docs.sparkSession.sparkContext.broadcast(((codes, values), frequent_grams(values_of_grams)))
-    scored = materialize(docs.mapInArrow(_scores(shared), (
-        "row long, doc_id long, learn boolean, n_tokens long, n_bytes long, hits long, logs double, rare array<long>, part_score double, rare_grams array<long>")), "scored")
+    found = materialize(docs.mapInArrow(_scores(shared), (
+        "row long, doc_id long, learn boolean, n_tokens long, n_bytes long, hits long, logs double, rare array<long>, part_score double, family int, data binary")), "scored")
+    scored = found.where("family is null")
 
     seen = F.coalesce("n", F.lit(0))
-    rarer = lambda codes: scored.select("row", F.explode(codes).alias("code")).groupBy("row", "code").agg(F.count("*").alias("in_row"))
-    rare = (rarer("rare").join(words, "code", "left").groupBy("row")
-            .agg(F.sum(F.when(seen > 0, F.col("in_row"))).alias("more_hits"), F.sum(F.col("in_row") * F.log10(seen + 0.5)).alias("more_logs")))
-    rare_grams = (rarer("rare_grams").join(values_of_grams, "code").groupBy("row")
-                  .agg(F.sum(F.col("in_row") * F.col("value")).alias("more_score")))
+    rare = (scored.select("row", F.explode("rare").alias("code")).groupBy("row", "code").agg(F.count("*").alias("in_row")).join(words, "code", "left")
+            .groupBy("row").agg(F.sum(F.when(seen > 0, F.col("in_row"))).alias("more_hits"), F.sum(F.col("in_row") * F.log10(seen + 0.5)).alias("more_logs")))
+    asked = found.where("family is not null").select("family", "row", "data")
+    rare_grams = (values_of_grams.select("family", F.lit(None).cast("long").alias("row"), "data").unionByName(asked)
+                  .repartition("family").sortWithinPartitions("family", F.col("row").asc_nulls_first())
+                  .mapInArrow(_answers, "row long, value double").groupBy("row").agg(F.sum("value").alias("more_score")))
     score = F.col("part_score") + F.coalesce("more_score", F.lit(0.0))
     end = words.where(F.col("code") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
     known = F.col("hits") + F.coalesce("more_hits", F.lit(0)) + (1 if end else 0)
     logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(end + 0.5))
-    return scored.join(rare, "row", "left").join(rare_grams, "row", "left").select(
+    return scored.drop("family", "data").join(rare, "row", "left").join(rare_grams, "row", "left").select(
         "doc_id", F.col("learn").alias("learned"), "n_tokens", known.alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * norm).alias("base_score"), score.alias("score"), (-score / F.col("n_bytes") * float(np.log2(10))).alias("bits_per_byte"))
