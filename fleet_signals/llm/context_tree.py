@@ -27,9 +27,22 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + (1 / 12 - (1 / 360 - 1 / (1260 * x * x)) / (x * x)) / x - low
 
 
+#: Logarithms of the gamma function for the numbers that most counts need, by what is added to the count.
+SMALL = {plus: log_gamma(np.arange(4096) + plus) for plus in (0.5, 1.0)}
+
+
+def log_gamma_of_count(count: np.ndarray, plus: float) -> np.ndarray:
+    """``log_gamma(count + plus)``, looked up for small counts."""
+    table = SMALL[plus]
+    found = table[np.minimum(count, len(table) - 1).astype(np.int64)]
+    large = np.flatnonzero(count >= len(table))
+    found[large] = log_gamma(count[large] + plus)
+    return found
+
+
 def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Logarithm of the Krichevsky-Trofimov probability of any order of these bits."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return log_gamma_of_count(zeros, 0.5) + log_gamma_of_count(ones, 0.5) - log_gamma_of_count(zeros + ones, 1.0) - np.log(np.pi)
 
 
 def shorter(code: np.ndarray, depth: int) -> np.ndarray:

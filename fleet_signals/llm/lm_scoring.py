@@ -37,6 +37,8 @@ STEP = 100_000
 FREQUENT = 200_000
 #: Contexts with their next byte whose log probabilities are sent to all executors, at most.
 FREQUENT_GRAMS = 2_000_000
+#: Rarer contexts of documents that are sent to their values together.
+QUESTIONS = 4_000_000
 #: Binary digits of a slot in the index of frequent codes.
 SLOT_BITS = 22
 #: The code of the end of a document, beside those of words.
@@ -69,11 +71,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text.steps(batches):
+        found = []
         for learn in (True, False):
-            texts = batch.filter(pc.equal(batch["learn"], learn))["text"]
-            if len(texts):
-                found, times = np.unique(packed.turned(grams(coded(texts))[0]), return_counts=True)
-                yield packed.by_family(found, TOP + 1, times * learn, times)
+            code, times = np.unique(packed.turned(grams(coded(batch.filter(pc.equal(batch["learn"], learn))["text"]))[0]), return_counts=True)
+            found.append([code, times * learn, times])
+        code, *numbers = packed.summed(found)
+        yield packed.by_family(code, TOP + 1, *numbers)
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,10 +214,17 @@ def _scores(shared):
     def batch_of(columns: dict, size: int) -> pa.RecordBatch:
         return pa.record_batch([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in SCORED], schema=SCORED)
 
+    def questions(first: int, waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        code, owner = map(np.concatenate, zip(*waiting, strict=True))
+        order = np.argsort(code)
+        asked = packed.by_family(code[order], TOP + 1, owner[order])
+        return batch_of({"row": np.full(asked.num_rows, first), "family": asked["family"], "data": asked["data"]}, asked.num_rows)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent_words, frequent = ((*table, _index(table[0])) for table in shared.value)
-        row = TaskContext.get().partitionId() << 33
-        for batch in text.steps(batches):
+        first = row = TaskContext.get().partitionId() << 33
+        waiting = []
+        for batch in text.steps(batches, text.SMALL_STEP):
             size = batch.num_rows
             word, at = text.words(batch["text"])
             owner = np.repeat(np.arange(size), np.diff(at))
@@ -226,12 +236,13 @@ def _scores(shared):
             yield batch_of({
                 "row": np.arange(size) + row, "doc_id": batch["doc_id"], "learn": batch["learn"], "n_tokens": np.diff(at) + 1,
                 "n_bytes": [len(t) for t in texts], "hits": hits, "logs": logs, "rare": rare, "part_score": score}, size)
-            code, owner = packed.turned(code[miss]), owner[miss].astype(np.uint32)
-            if len(code):
-                order = np.argsort(code)
-                asked = packed.by_family(code[order], TOP + 1, owner[order])
-                yield batch_of({"row": np.full(asked.num_rows, row), "family": asked["family"], "data": asked["data"]}, asked.num_rows)
+            waiting.append((packed.turned(code[miss]), (owner[miss] + (row - first)).astype(np.uint32)))
             row += size
+            if sum(len(code) for code, _ in waiting) >= QUESTIONS:
+                yield questions(first, waiting)
+                first, waiting = row, []
+        if waiting:
+            yield questions(first, waiting)
     return run
 
 

@@ -16,7 +16,7 @@ import zstandard
 from fleet_signals.llm import text
 
 #: Binary digits of a family's number. One task holds the distinct codes of one family at a time.
-FAMILY_BITS = 12
+FAMILY_BITS = 10
 
 
 def turned(code: np.ndarray) -> np.ndarray:
