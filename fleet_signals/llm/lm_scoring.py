@@ -73,8 +73,10 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text.steps(batches):
         found = []
         for learn in (True, False):
-            code, times = np.unique(packed.turned(grams(coded(batch.filter(pc.equal(batch["learn"], learn))["text"]))[0]), return_counts=True)
-            found.append([code, times * learn, times])
+            texts = batch.filter(pc.equal(batch["learn"], learn))["text"]
+            if len(texts):
+                code, times = np.unique(packed.turned(grams(coded(texts))[0]), return_counts=True)
+                found.append([code, times * learn, times])
         code, *numbers = packed.summed(found)
         yield packed.by_family(code, TOP + 1, *numbers)
 

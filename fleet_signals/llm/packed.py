@@ -52,7 +52,7 @@ def by_family(code: np.ndarray, size: int, *columns: np.ndarray) -> pa.RecordBat
     order = np.argsort(family, kind="stable")
     found, begin = np.unique(family[order], return_index=True)
     columns = [c[order] for c in (code, *columns)]
-    data = [pack(*(c[a:b] for c in columns)) for a, b in zip(begin, [*begin[1:], len(code)], strict=True)]
+    data = [pack(*(c[a:b] for c in columns)) for a, b in zip(begin, np.append(begin, len(code))[1:], strict=True)]
     return pa.record_batch({"family": found.astype(np.int32), "data": pa.array(data, pa.binary())})
 
 

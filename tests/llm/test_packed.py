@@ -17,6 +17,11 @@ def test_columns_return_unchanged():
         assert got.dtype == want.dtype and (got == want).all()
 
 
+def test_no_codes_give_no_rows():
+    none = np.zeros(0, np.uint64)
+    assert packed.by_family(none, 3, none).num_rows == 0
+
+
 def test_counts_of_families_add_up_and_steps_hold_whole_parts(monkeypatch):
     monkeypatch.setattr(lm_scoring, "STEP", 50)
     rng = np.random.default_rng(2)
