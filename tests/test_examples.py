@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleet_signals.operators import evaluation as ev
 from fleet_signals.operators import features as ft
 from fleet_signals.operators import quality
+from fleet_signals.operators.events import events_in_range
 from fleet_signals.operators import sequences as sq
 from fleet_signals.operators.ordering import HALO
 from fleet_signals.sources import legacy_csv as lc
@@ -263,3 +264,14 @@ def test_csv_files_skip_long_lines_and_pad_short_ones(spark, tmp_path):
     got = sorted(tuple(r)[:6] for r in read_csv_table(spark, str(tel), "telemetry").collect())
     assert got == [(dt.datetime(2023, 1, 1), 1, 1.5, 2.0, 3.0, None),
                    (dt.datetime(2023, 1, 1, 13), 1, None, 2.0, 3.0, 4.0)]
+
+
+def test_time_range_joins_neither_broadcast_nor_multiply_anchors_by_hours(spark):
+    anchors = spark.createDataFrame([(1, hour(100.5))], "machineID LONG, datetime TIMESTAMP_NTZ")
+    seen = spark.createDataFrame([(1, hour(h / 2)) for h in range(400)], "machineID LONG, at TIMESTAMP_NTZ")
+    pairs = events_in_range(anchors, seen, 24, 24, event_time="at")
+    plan = pairs._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+    found = [r["at"] for r in pairs.collect()]
+    assert len(found) == len(set(found)) <= 4 * 48
+    assert {hour(h / 2) for h in range(153, 250)} <= set(found)
