@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import nan_to_null
-from fleet_signals.operators.ordering import BUCKET, day_bucket
+from fleet_signals.operators.ordering import BUCKET, day_bucket, repartitioned
 from fleet_signals.params import SENSORS
 
 KEYS = ("machineID", "datetime")
@@ -26,7 +26,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = KEYS, seq: str = "ingest
     cols = df.columns
     rest = [c for c in cols if c not in keys and c != seq]
     if keep_bucket:
-        df = df.withColumn(BUCKET, day_bucket("datetime")).repartition("machineID", BUCKET)
+        df = repartitioned(df.withColumn(BUCKET, day_bucket("datetime")), "machineID", BUCKET)
         keys = keys + [BUCKET]
     agg = df.groupBy(*keys).agg(F.max(F.struct(seq, *rest)).alias("_r"))
     out = agg.select(*[F.col(c) if c in keys else F.col("_r." + c).alias(c) for c in cols])

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleet_signals.jobs import ingest, stores
-from fleet_signals.operators import quality
+from fleet_signals.operators import ordering, quality
+from fleet_signals.operators import sequences as sq
 from fleet_signals.operators.cleaning import clean_telemetry
 from fleet_signals.sources.tables import CSV_LINES_SCHEMA, TELEMETRY_SCHEMA, Tables
 
@@ -67,3 +68,13 @@ def test_exports_without_rejects_and_corrected_exports(spark, tmp_path):
     assert run(1, good) == (1, 0)
     assert run(2, good, bad) == (1, 1)
     assert run(3, good, bad[:-2]) == (2, 0)
+
+
+def test_large_tables_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
+    rows = spark.range(2000).selectExpr(
+        "id % 50 AS machineID", "timestamp_ntz '2023-01-01' + make_dt_interval(0, cast(id AS int)) AS datetime", "rand(1) AS vibration")
+    rows.write.parquet(str(tmp_path / "readings"))
+    readings = spark.read.parquet(str(tmp_path / "readings"))
+    assert sq.hourly_series(readings).rdd.getNumPartitions() <= 8
+    monkeypatch.setattr(ordering, "PARTITION_BYTES", 1000)
+    assert sq.hourly_series(readings).rdd.getNumPartitions() > 8
