@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleet_signals.jobs import ingest, stores
+from fleet_signals.operators import features as ft
 from fleet_signals.operators import ordering, quality
 from fleet_signals.operators import sequences as sq
 from fleet_signals.operators.cleaning import clean_telemetry
@@ -78,3 +79,8 @@ def test_large_tables_get_more_shuffle_partitions(spark, tmp_path, monkeypatch):
     assert sq.hourly_series(readings).rdd.getNumPartitions() <= 8
     monkeypatch.setattr(ordering, "PARTITION_BYTES", 1000)
     assert sq.hourly_series(readings).rdd.getNumPartitions() > 8
+
+
+def test_ordered_readings_are_stored_compressed(spark, sf001):
+    readings = ft.ordered_readings(ft.flagged_readings(Tables(spark, sf001).telemetry), 7, 0, 100, materialize=True)
+    assert all(name.endswith(".parquet") for name in readings.inputFiles()) and readings.inputFiles()
