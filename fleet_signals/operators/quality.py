@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleet_signals.functions.columns import hours_between, truncate_day, truncate_hour
 from fleet_signals.operators.ordering import (
-    BUCKET, HALO, chunk_window, chunked, forward_fill, running_max_before, with_positions)
+    BUCKET, HALO, chunk_window, chunked, forward_fill, repartitioned, running_max_before, with_positions)
 from fleet_signals.params import SENSORS
 
 
@@ -23,10 +23,11 @@ def quality_report(tel: DataFrame, machines: DataFrame) -> DataFrame:
     """Per machine: raw rows, deliveries, redeliveries, conflicting keys, off-hour deliveries,
     missing sensor values and whether the dimension lists the machine."""
     missing = sum((F.col(s).isNull() | F.isnan(s)).cast("long") for s in SENSORS)
-    deliveries = tel.groupBy("machineID", "ingest_seq").agg(
+    rows = repartitioned(tel.select("machineID", "ingest_seq", "datetime", missing.alias("missing")), "machineID", "ingest_seq")
+    deliveries = rows.groupBy("machineID", "ingest_seq").agg(
         F.count(F.lit(1)).alias("copies"), F.first("datetime").alias("datetime"),
-        F.first(missing).alias("missing"))
-    per_key = deliveries.groupBy("machineID", "datetime").agg(
+        F.first("missing").alias("missing"))
+    per_key = repartitioned(deliveries, "machineID", "datetime").groupBy("machineID", "datetime").agg(
         F.count(F.lit(1)).alias("versions"), F.sum("copies").alias("rows"),
         F.sum("missing").alias("missing"))
     per_key = per_key.withColumn(
@@ -48,7 +49,7 @@ def telemetry_gaps(tel: DataFrame, chunk_rows: int) -> DataFrame:
     """Runs of missing hours between consecutive reading hours of each machine."""
     hours = (tel.select("machineID", truncate_hour("datetime").alias("hour"),
                         truncate_day("datetime").alias(BUCKET))
-             .repartition("machineID", BUCKET).distinct())
+             .transform(repartitioned, "machineID", BUCKET).distinct())
     df = chunked(with_positions(hours, order="hour"), 1, 0, chunk_rows)
     df = df.withColumn("prev", F.lag("hour").over(chunk_window())).where(~F.col(HALO))
     gap = (hours_between("prev", "hour") - 1).cast("long")
