@@ -7,9 +7,11 @@ returns the components of these links, so copies are never expanded into pairs.
 2. Documents of similar size cut the space of shingle codes into the same parts, more parts than
    two linked sets can differ in, so that linked documents have a part in common that is equal in
    full. Each document is assigned to the smallest one that shares such a part.
-3. The assigned documents of a few of these smallest ones meet in one group of bounded size. In
-   each group a T-occurrence search over inverted lists finds the links (DivideSkip: short lists
-   are merged, long ones are only probed for the candidates that remain).
+3. The assigned documents of a few of these smallest ones meet in one group of bounded size. First
+   only their parity bits do, a small part of a set's size. They never show more differences than
+   there are, so a document whose bits are too far from all others has no link in the group.
+   Among the rest a T-occurrence search over inverted lists finds the links (DivideSkip: short
+   lists are merged, long ones are only probed for the candidates that remain).
 4. A document with more assigned ones than a group holds gets several groups. Whatever did not
    end up in its main component is then searched for in all of them, so no link is lost.
 """
@@ -32,6 +34,8 @@ from fleet_signals.session import materialize
 GROUP = 1000
 #: Cost of probing a long list against merging it, as the method's authors measured it.
 PROBE = 0.0085
+#: Fewest parity bits of a set.
+LEAST_BITS = 256
 #: One in so many documents tells which parts are frequent; a part is if it has this share of theirs, and at
 #: least so many. There are at most ``1 / FREQUENT_SHARE`` of them.
 SAMPLED, FREQUENT_SHARE, FREQUENT_LEAST = 32, 1e-5, 1000
@@ -67,25 +71,45 @@ def equal_parts(codes: np.ndarray, band: int, parts: int, spare: int) -> np.ndar
     return found[filled] if parts - filled.sum() <= spare else found
 
 
-def _signatures(words: int, percent: int):
+def parity_bits(codes: np.ndarray) -> bytes:
+    """For each remainder of a set's codes whether an odd number of them has it, as bits.
+
+    There are as many bits as the next power of two to the set's size. Two sets differ in at least as many
+    codes as bits; halves of the longer one combine by exclusive or to the bits of a shorter length.
+    """
+    bits = max(LEAST_BITS, 1 << (len(codes) - 1).bit_length())
+    odd = np.bincount((codes & np.uint64(bits - 1)).view(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _signatures(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text.steps(batches, text.SMALL_STEP):
+            sizes, keys, bits = [], [], []
+            for codes in text.shingles(batch["text"], words):
+                sizes.append(len(codes))
+                keys.append((text.mix(codes).sum(dtype=np.uint64), text.mix(~codes).sum(dtype=np.uint64)))
+                bits.append(parity_bits(codes) if len(codes) else None)
+            both = np.array(keys, np.uint64).view(np.int64)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
+                "key_a": both[:, 0].copy(), "key_b": both[:, 1].copy(), "bits": pa.array(bits, pa.binary())})
+    return run
+
+
+def _parts(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         endless, bands = size_bands(percent), []
         for batch in text.steps(batches, text.SMALL_STEP):
-            sizes, keys, found = [], [], []
+            found = []
             for codes in text.shingles(batch["text"], words):
                 while len(bands) < 2 or bands[-2][0] < len(codes):
                     bands.append(next(endless))
                 own = next(k for k, b in enumerate(bands) if b[0] >= len(codes)) if len(codes) else 0
-                sizes.append(len(codes))
-                keys.append((text.mix(codes).sum(dtype=np.uint64), text.mix(~codes).sum(dtype=np.uint64)))
                 found.append(np.concatenate([codes[:0]] + [equal_parts(codes, k, *bands[k][1:])
                                                            for k in (own, own + 1) if len(codes) and bands[k][1]]))
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            both = np.array(keys, np.uint64).view(np.int64)
-            yield pa.record_batch({
-                "doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()),
-                "key_a": both[:, 0].copy(), "key_b": both[:, 1].copy(),
-                "parts": pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64))})
+            yield pa.record_batch({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found]),
+                                   "part": np.concatenate(found).view(np.int64)})
     return run
 
 
@@ -132,6 +156,35 @@ def search(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray
     return group
 
 
+def near(size: np.ndarray, bits: list[bytes], asks: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set may have a link to another one, as far as sizes and ``parity_bits`` tell. One of the
+    two has to ask."""
+    order = np.argsort(size, kind="stable")
+    size, asks, width = size[order], asks[order], np.array([len(b) for b in bits])[order]
+    last = np.searchsorted(size, size * 100 // percent, "right")
+    found = np.zeros(len(size), bool)
+    for w in np.unique(width):
+        low, high = np.searchsorted(width, [w, w + 1])
+        rows = np.stack([np.bitwise_xor.reduce(np.frombuffer(bits[k], np.uint64).reshape(-1, w // 8), axis=0)
+                         for k in order[low:last[high - 1]]])
+        for i in range(low, high):
+            others = slice(i + 1, last[i])
+            differ = np.bitwise_count(rows[i + 1 - low:last[i] - low] ^ rows[i - low]).sum(axis=1, dtype=np.int64)
+            close = ((100 + percent) * differ <= (100 - percent) * (size[others] + size[i])) & (asks[others] | asks[i])
+            found[others] |= close
+            found[i] |= close.any()
+    back = np.empty_like(found)
+    back[order] = found
+    return back
+
+
+def _near(percent: int):
+    def run(rows: pa.Table) -> pa.Table:
+        found = near(rows["n_shingles"].to_numpy(), rows["bits"].to_pylist(), rows["asks"].to_numpy(), percent)
+        return rows.select(["doc_id", "shelf", "chunk", "asks"]).filter(pa.array(found))
+    return run
+
+
 def _links(percent: int):
     def run(rows: pa.Table) -> pa.Table:
         ids, first = np.unique(rows["doc_id"].to_numpy(), return_index=True)
@@ -145,9 +198,15 @@ def _links(percent: int):
     return run
 
 
-def _found(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    grouped = text.join_ids(sets, materialize(members, "searched"), "inner").groupBy("shelf", "chunk")
-    return grouped.applyInArrow(_links(percent), "a long, b long")
+def _found(members: DataFrame, signed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) within each group of ``members`` (doc_id, shelf, chunk, asks). Whole sets travel only for
+    documents with a near one in the group."""
+    met = text.join_ids(signed.select("doc_id", "n_shingles", "bits"), materialize(members, "members"), "inner")
+    close = materialize(met.groupBy("shelf", "chunk").applyInArrow(
+        _near(percent), "doc_id long, shelf long, chunk long, asks boolean"), "searched")
+    involved = materialize(close.select("doc_id").distinct(), "involved")
+    sets = text.join_ids(docs, involved, "left_semi").mapInArrow(_sets(words), "doc_id long, codes array<long>")
+    return text.join_ids(sets, close, "inner").groupBy("shelf", "chunk").applyInArrow(_links(percent), "a long, b long")
 
 
 def _hubs(parts: DataFrame, sampled: DataFrame) -> DataFrame:
@@ -177,9 +236,8 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     rows of one component; a row without an id keeps its count and gets a null component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signatures = lambda rows: rows.mapInArrow(
-        _signatures(words, percent), "doc_id long, n_shingles long, key_a long, key_b long, parts array<long>")
-    signed = materialize(signatures(docs).drop("parts"), "signatures")
+    signed = materialize(docs.mapInArrow(
+        _signatures(words), "doc_id long, n_shingles long, key_a long, key_b long, bits binary"), "signatures")
     key = ["key_a", "key_b", "n_shingles"]
     classes = materialize(signed.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("head")), "classes")
 
@@ -187,7 +245,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     copies = signed.select("doc_id", *key).join(classes, key).where("doc_id <> head").select("doc_id").distinct()
     copies = materialize(copies.join(heads, "doc_id", "left_anti"), "copies")
     first = text.join_ids(docs.where("doc_id IS NOT NULL"), copies, "left_anti")
-    parts = lambda rows: signatures(rows).select("doc_id", F.explode("parts").alias("part"))
+    parts = lambda rows: rows.mapInArrow(_parts(words, percent), "doc_id long, part long")
     pairs = materialize(_hubs(parts(first), parts(first.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0))), "pairs")
 
     sizes = pairs.groupBy("hub").agg(F.count("*").alias("n"))
@@ -203,13 +261,10 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     chunk = F.pmod(F.xxhash64("doc_id"), F.col("chunks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1))
     members = pairs.join(sizes, "hub").select("doc_id", "hub", "shelf", chunk.alias("chunk"), "chunks")
-    members = materialize(members.union(sizes.select(F.col("hub").alias("doc_id"), "hub", "shelf", every.alias("chunk"), "chunks")), "members")
-
-    involved = materialize(members.select("doc_id").distinct(), "involved")
-    sets = text.join_ids(docs, involved, "left_semi").mapInArrow(_sets(words), "doc_id long, codes array<long>")
+    members = materialize(members.union(sizes.select(F.col("hub").alias("doc_id"), "hub", "shelf", every.alias("chunk"), "chunks")), "assigned")
 
     asks = F.lit(True).alias("asks")
-    links = materialize(_found(members.select("doc_id", "shelf", "chunk", asks).distinct(), sets, percent), "links")
+    links = materialize(_found(members.select("doc_id", "shelf", "chunk", asks).distinct(), signed, docs, words, percent), "links")
     joined = components(links)
     split = members.where("chunks > 1").join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     split = split.withColumn("component", F.coalesce("component", "doc_id"))
@@ -218,7 +273,7 @@ def jaccard_components(docs: DataFrame, words: int = 3, percent: int = 90) -> Da
     if not left.isEmpty():
         asking = left.select("doc_id", "shelf", every.alias("chunk"), asks)
         there = members.join(left.select("hub").distinct(), "hub", "left_semi").select("doc_id", "shelf", "chunk", F.lit(False).alias("asks"))
-        joined = components(links.union(_found(asking.union(there), sets, percent)))
+        joined = components(links.union(_found(asking.union(there), signed, docs, words, percent)))
 
     found = classes.join(joined.withColumnRenamed("node", "head"), "head", "left")
     found = found.select(*key, F.coalesce("component", "head").alias("component_id"))

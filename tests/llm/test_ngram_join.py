@@ -45,6 +45,43 @@ def test_same_components_as_all_pairs(spark, monkeypatch, words, percent, group)
     assert len(set(want.values())) < len(want) - 40
 
 
+def test_only_documents_with_a_near_one_are_searched(spark, monkeypatch):
+    """Unrelated texts that share a phrase have equal parts, but their whole sets stay where they are."""
+    searched, write = [], ngram_join.materialize
+
+    def spy(df, name):
+        written = write(df, name)
+        if name == "searched":
+            searched.extend(r.doc_id for r in written.collect())
+        return written
+
+    monkeypatch.setattr(ngram_join, "materialize", spy)
+    rng = random.Random(7)
+    phrase = [f"p{k}" for k in range(150)]
+    texts = {i: " ".join(phrase + [f"w{rng.randrange(10**6)}" for _ in range(150)]) for i in range(40)}
+    texts[40] = texts[3] + " more"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in ngram_join.jaccard_components(docs, 5, 80).collect()}
+    assert got == {i: i for i in range(40)} | {40: 3}
+    assert set(searched) == {3, 40}
+
+
+@pytest.mark.parametrize("percent", [30, 80, 90])
+def test_parity_bits_lose_no_link(percent):
+    rng = np.random.default_rng(3)
+    sets = []
+    for size in (1, 2, 30, 250, 260, 520, 1500):
+        base = np.unique(rng.integers(0, 2**63, size, np.uint64))
+        sets += [np.unique(np.concatenate([base[cut:], rng.integers(0, 2**63, more, np.uint64)]))
+                 for cut in (0, size // 20, size // 6) for more in (0, size // 20, 2 * size)]
+    sets = [s for s in sets if len(s)]
+    linked = [any(a is not b and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)) for b in sets) for a in sets]
+    size, bits = np.array([len(s) for s in sets]), [ngram_join.parity_bits(s) for s in sets]
+    found = ngram_join.near(size, bits, np.ones(len(sets), bool), percent)
+    assert found[linked].all()
+    assert not ngram_join.near(size, bits, np.zeros(len(sets), bool), percent).any()
+
+
 def test_empty_table_repeated_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert ngram_join.jaccard_components(spark.createDataFrame([], schema)).count() == 0
