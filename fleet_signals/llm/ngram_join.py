@@ -134,7 +134,11 @@ def search(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray
     posting = np.sort(token * n + np.repeat(group, size))  # inverted lists one after another
     begin = np.searchsorted(posting, np.arange(len(tokens) + 1) * n)
     ends = np.cumsum(size)
+    main = np.zeros(n, bool)
     for i in np.flatnonzero(asks & (size > 0)):
+        # Once most sets are connected, a link to another set is found when that one asks.
+        if main[i] and asks[~main].all():
+            continue
         lists = token[ends[i] - size[i]:ends[i]]
         length = begin[lists + 1] - begin[lists]
         order = np.argsort(length, kind="stable")
@@ -153,6 +157,9 @@ def search(sets: list[np.ndarray], asks: np.ndarray, percent: int) -> np.ndarray
                 shared += int((posting[place] == probe).sum())
                 if 100 * shared >= percent * (size[i] + size[j] - shared):
                     group[group == group[j]] = group[i]
+        same = group == group[i]
+        if 2 * same.sum() > n:
+            main = same
     return group
 
 

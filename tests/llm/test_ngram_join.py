@@ -82,6 +82,21 @@ def test_parity_bits_lose_no_link(percent):
     assert not ngram_join.near(size, bits, np.zeros(len(sets), bool), percent).any()
 
 
+def test_a_large_group_of_near_copies_is_searched_once(monkeypatch):
+    """Sets of a connected majority need not ask, while the others still find their links to it."""
+    merges, unique = [], np.unique
+    monkeypatch.setattr(np, "unique", lambda *args, **named: merges.append(1) or unique(*args, **named))
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.delete(base, k % 5) for k in range(200)] + [base[:91], base[:50]]
+    everyone = np.ones(len(sets), bool)
+    group = ngram_join.search(sets, everyone, 90)
+    assert len(set(group[:201])) == 1 and group[201] != group[0]
+    assert len(merges) < 10
+    # A set that does not ask itself is still found by the majority.
+    group = ngram_join.search(sets, np.arange(len(sets)) != 200, 90)
+    assert len(set(group[:201])) == 1
+
+
 def test_empty_table_repeated_and_null_ids(spark):
     schema = "doc_id long, text string"
     assert ngram_join.jaccard_components(spark.createDataFrame([], schema)).count() == 0
