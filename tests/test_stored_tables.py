@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleet_signals.jobs.cleaning import write_table
+from fleet_signals.plans.incremental import TIMED, refresh_features
+from fleet_signals.sources.tables import Tables
 
 
 @pytest.fixture
@@ -29,3 +31,10 @@ def shuffled_bytes(spark):
 def test_written_table(spark, shuffled_bytes):
     write_table(spark, spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
     assert shuffled_bytes() == 0
+
+
+def test_refreshed_features(spark, data_root, tmp_path, shuffled_bytes):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    refresh_features(spark, {name: getattr(t, name) for name in (*TIMED, "machines")}, str(tmp_path / "store"))
+    stored = sum(f.stat().st_size for f in (tmp_path / "store/features").rglob("*.parquet"))
+    assert shuffled_bytes() < stored / 10
