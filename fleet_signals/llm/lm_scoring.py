@@ -39,8 +39,6 @@ FREQUENT = 200_000
 FREQUENT_GRAMS = 2_000_000
 #: Rarer contexts of documents that are sent to their values together.
 QUESTIONS = 4_000_000
-#: Binary digits of a slot in the index of frequent codes.
-SLOT_BITS = 22
 #: The code of the end of a document, beside those of words.
 END = np.uint64(1)
 
@@ -183,27 +181,43 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"row": found.astype(np.int64) + first, "value": np.bincount(place, table[1][np.searchsorted(table[0], asked)])})
 
 
-def _slots(codes: np.ndarray) -> np.ndarray:
-    return codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)
+def _slots(codes: np.ndarray, level: int, bits: int) -> np.ndarray:
+    return codes * np.uint64(pow(0x9E3779B97F4A7C15, 2 * level + 1, 2**64)) >> np.uint64(64 - bits)
 
 
-def _index(codes: np.ndarray) -> np.ndarray:
-    """For each slot the place of one of its codes."""
-    index = np.zeros(1 << SLOT_BITS, np.int32)
-    index[_slots(codes)] = np.arange(len(codes))
-    return index
+def _index(codes: np.ndarray) -> list[np.ndarray]:
+    """Hash tables with places of codes. Codes that share a slot of one table, all but one, are in the next."""
+    found, rest = [], np.arange(len(codes), dtype=np.int32)
+    while len(rest):
+        bits = len(rest).bit_length() + 1
+        slot, table = _slots(codes[rest], len(found), bits), np.full(1 << bits, rest[0], np.int32)
+        table[slot] = rest
+        found.append(table)
+        rest = rest[table[slot] != rest]
+    return found
 
 
-def _known(codes: np.ndarray, values: np.ndarray, index: np.ndarray, asked: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each row how many of its codes are among ``codes`` and the sum of their values; and which codes are not.
+def _table(code: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Codes with their values beside them in memory, so that both are read at once."""
+    table = np.empty(len(code), [("code", np.uint64), ("value", np.float64)])
+    table["code"], table["value"] = code, value
+    return table
 
-    Most codes are found by ``index``; only the others are searched for."""
-    place = index[_slots(asked)]
-    hit = codes[place] == asked
-    other = np.flatnonzero(~hit)
-    place[other] = np.minimum(np.searchsorted(codes, asked[other]), len(codes) - 1)
-    hit[other] = codes[place[other]] == asked[other]
-    return np.bincount(owner, hit, rows).astype(np.int64), np.bincount(owner, np.where(hit, values[place], 0), rows).astype(float), ~hit
+
+def _known(frequent: np.ndarray, index: list[np.ndarray], asked: np.ndarray, owner: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row how many of its codes are among the ``frequent`` ones and the sum of their values; and which codes are not."""
+    value, miss, other = np.zeros(len(asked)), np.zeros(len(asked), bool), None
+    for level, table in enumerate(index):
+        wanted = asked if other is None else asked[other]
+        found = frequent.take(table[_slots(wanted, level, len(table).bit_length() - 1)])
+        hit = found["code"] == wanted
+        if other is None:
+            value, other = found["value"].copy(), np.flatnonzero(~hit)
+        else:
+            value[other[hit]] = found["value"][hit]
+            other = other[~hit]
+    value[other], miss[other] = 0, True
+    return np.bincount(owner, minlength=rows) - np.bincount(owner[other], minlength=rows), np.bincount(owner, value, rows).astype(float), miss
 
 
 SCORED = pa.schema({
@@ -223,7 +237,7 @@ def _scores(shared):
         return batch_of({"row": np.full(asked.num_rows, first), "family": asked["family"], "data": asked["data"]}, asked.num_rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent_words, frequent = ((*table, _index(table[0])) for table in shared.value)
+        frequent_words, frequent = ((table, _index(table["code"])) for table in shared.value)
         first = row = TaskContext.get().partitionId() << 33
         waiting = []
         for batch in text.steps(batches, text.SMALL_STEP):
@@ -264,7 +278,7 @@ def score_documents(docs: DataFrame, learn: Column) -> DataFrame:
     order = np.argsort(codes)
     codes, values = (codes[order], np.log10(n[order] + 0.5)) if len(top) else (np.array([END]), np.log10([0.5]))
     values_of_grams = gram_values(docs.select("text", "learn"))
-    shared = docs.sparkSession.sparkContext.broadcast(((codes, values), frequent_grams(values_of_grams)))
+    shared = docs.sparkSession.sparkContext.broadcast((_table(codes, values), _table(*frequent_grams(values_of_grams))))
     found = materialize(docs.mapInArrow(_scores(shared), (
         "row long, doc_id long, learn boolean, n_tokens long, n_bytes long, hits long, logs double, rare array<long>, part_score double, family int, data binary")), "scored")
     scored = found.where("family is null")

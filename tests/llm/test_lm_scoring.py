@@ -72,6 +72,17 @@ def test_rare_contexts_count_in_a_large_corpus(spark, monkeypatch):
         assert r.score == pytest.approx(want) and r.bits_per_byte == pytest.approx(-want / len(codes[r.doc_id]) * math.log2(10))
 
 
+def test_frequent_codes_are_found_by_hash():
+    rng = np.random.default_rng(2)
+    codes = np.unique(rng.integers(0, 2**64, 5000, np.uint64))
+    table = lm_scoring._table(codes[::2], np.arange(len(codes[::2]), dtype=float))
+    owner = rng.integers(0, 7, len(codes))
+    hits, logs, miss = lm_scoring._known(table, lm_scoring._index(table["code"]), codes, owner, 8)
+    assert (miss == (np.arange(len(codes)) % 2 == 1)).all()
+    assert (hits == np.bincount(owner[::2], minlength=8)).all()
+    assert logs == pytest.approx(np.bincount(owner[::2], table["value"], 8))
+
+
 def test_baseline_and_gain_over_it(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 5)
     rng = random.Random(4)
